@@ -25,6 +25,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polarmine.functions import sqltext
+
 # The vowels of the review language, in the order the stemmer lists them.
 DEFAULT_VOWELS = "аъоуеиюя"
 
@@ -42,52 +44,53 @@ def _cut_points(word: Column, vowels: str) -> Column:
     return F.when((first > 0) & (first + 1 <= n - 1), F.sequence(first + 1, n - 1))
 
 
-def _first_cut(word: Column, suffixes: list[str], vowels: str) -> Column:
-    """The first allowed cut point whose tail is a rule suffix, else null."""
-    matching = F.filter(_cut_points(word, vowels), lambda i: F.substr(word, i + 1).isin(suffixes))
-    return F.try_element_at(matching, F.lit(1))
-
+def _first_cut_sql(word: str, rules: Mapping[str, str], vowels: str) -> str:
+    """SQL for the first allowed cut point whose tail is a rule suffix, else null."""
+    v = f"regexp_instr({word}, {sqltext.string_literal(vowel_class(vowels))})"
+    n = f"char_length({word})"
+    cuts = f"CASE WHEN {v} > 0 AND {v} + 1 <= {n} - 1 THEN sequence({v} + 1, {n} - 1) END"
+    suffixes = sqltext.string_list(sorted(rules))
+    return f"try_element_at(filter({cuts}, cut_ -> substr({word}, cut_ + 1) IN ({suffixes})), 1)"
 
-def _rule_map(rules: Mapping[str, str]) -> Column:
-    keys = sorted(rules)
-    return F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(rules[k]) for k in keys])
-    )
 
-
-def _apply_cut(word: Column, cut: Column, table: Column) -> Column:
-    replacement = F.try_element_at(table, F.substr(word, cut + 1))
-    return F.when(cut.isNull(), word).otherwise(
-        F.concat(F.substr(word, F.lit(1), cut), replacement)
+def _apply_cut_sql(word: str, cut: str, rules: Mapping[str, str]) -> str:
+    table = sqltext.string_map(rules)
+    return (
+        f"CASE WHEN {cut} IS NULL THEN {word} "
+        f"ELSE concat(substr({word}, 1, {cut}), try_element_at({table}, substr({word}, {cut} + 1))) END"
     )
 
 
-def stem_word(word: Column | str, rules: Mapping[str, str], vowels: str = DEFAULT_VOWELS) -> Column:
-    """Stem one string; the whole string is treated as a single word."""
-    w = F.col(word) if isinstance(word, str) else word
+def stem_word(word_sql: str, rules: Mapping[str, str], vowels: str = DEFAULT_VOWELS) -> Column:
+    """Stem one string given as SQL text; the whole string is treated as one word."""
     if not rules:
-        return w
-    return _apply_cut(w, _first_cut(w, sorted(rules), vowels), _rule_map(rules))
+        return F.expr(word_sql)
+    return F.expr(
+        f"transform(array({word_sql}), w_ -> {_apply_cut_sql('w_', _first_cut_sql('w_', rules, vowels), rules)})[0]"
+    )
 
 
-def applied_suffix(word: Column | str, rules: Mapping[str, str], vowels: str = DEFAULT_VOWELS) -> Column:
-    """The rule suffix that stemming replaces in ``word``, or null if unchanged."""
-    w = F.col(word) if isinstance(word, str) else word
+def applied_suffix(word_sql: str, rules: Mapping[str, str], vowels: str = DEFAULT_VOWELS) -> Column:
+    """The rule suffix that stemming replaces in a word, or null if it is unchanged."""
     if not rules:
         return F.lit(None).cast("string")
-    cut = _first_cut(w, sorted(rules), vowels)
-    return F.when(cut.isNotNull(), F.substr(w, cut + 1))
+    cut = _first_cut_sql("w_", rules, vowels)
+    return F.expr(
+        f"transform(array({word_sql}), w_ -> transform(array({cut}), c_ -> "
+        f"CASE WHEN c_ IS NOT NULL THEN substr(w_, c_ + 1) END)[0])[0]"
+    )
 
 
-def stem_array(words: Column | str, rules: Mapping[str, str], vowels: str = DEFAULT_VOWELS) -> Column:
-    """Stem every element of an array of words, keeping order and repeats."""
-    arr = F.col(words) if isinstance(words, str) else words
+def stem_array(words_sql: str, rules: Mapping[str, str], vowels: str = DEFAULT_VOWELS) -> Column:
+    """Stem every element of an array of words (SQL text), keeping order and repeats.
+
+    The rule table is inlined: suffix membership is a hash set lookup and
+    the replacement is looked up once per stemmed word.
+    """
     if not rules:
-        return arr
-    suffixes = sorted(rules)
-    table = _rule_map(rules)
-    cuts = F.transform(arr, lambda w: _first_cut(w, suffixes, vowels))
-    return F.zip_with(arr, cuts, lambda w, c: _apply_cut(w, c, table))
+        return F.expr(words_sql)
+    cuts = f"transform({words_sql}, w_ -> {_first_cut_sql('w_', rules, vowels)})"
+    return F.expr(f"zip_with({words_sql}, {cuts}, (w_, c_) -> {_apply_cut_sql('w_', 'c_', rules)})")
 
 
 def stem_dictionary(

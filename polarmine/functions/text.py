@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from polarmine.functions import sqltext
+
 # Maximal runs of Unicode letters (category L) and decimal digits (Nd).
 TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 
@@ -62,16 +64,18 @@ def normalise_stop_words(words: Iterable[str | None]) -> list[str]:
     return sorted({w.lower() for w in words if w})
 
 
-def remove_stop_words(tokens: Column | str, stop_words: Iterable[str]) -> Column:
+def remove_stop_words(tokens_sql: str, stop_words: Iterable[str]) -> Column:
     """Drop every token equal to a stop word; order and repeats are kept.
 
-    ``stop_words`` must already be lower-cased (see ``normalise_stop_words``);
-    tokens are lower-case by construction, so this compares ignoring case.
+    ``tokens_sql`` is SQL text for an array of tokens (typically a column
+    name).  ``stop_words`` must already be lower-cased (see
+    ``normalise_stop_words``); tokens are lower-case by construction, so this
+    compares ignoring case.
     """
     stops = list(stop_words)
     if not stops:
-        return _col(tokens)
-    return F.filter(_col(tokens), lambda w: ~w.isin(stops))
+        return F.expr(tokens_sql)
+    return F.expr(f"filter({tokens_sql}, t_ -> NOT t_ IN ({sqltext.string_list(stops)}))")
 
 
 def bigrams(stems: Column | str) -> Column:
@@ -95,12 +99,17 @@ def emoticons(text: Column | str) -> Column:
     return F.regexp_extract_all(raw, F.lit(EMOTICON_PATTERN), F.lit(0))
 
 
-def count_in(matches: Column | str, members: Iterable[str]) -> Column:
-    """Number of array elements that belong to ``members`` (repeats count)."""
+def emoticons_sql(text_sql: str) -> str:
+    """SQL text of ``emoticons`` for a text given as SQL text."""
+    return f"regexp_extract_all(coalesce({text_sql}, ''), {sqltext.string_literal(EMOTICON_PATTERN)}, 0)"
+
+
+def count_in(matches_sql: str, members: Iterable[str]) -> Column:
+    """Number of elements of an array (SQL text) that belong to ``members``; repeats count."""
     items = list(members)
     if not items:
         return F.lit(0)
-    return F.size(F.filter(_col(matches), lambda m: m.isin(items)))
+    return F.expr(f"size(filter({matches_sql}, m_ -> m_ IN ({sqltext.string_list(items)})))")
 
 
 def split_value(seed: int, key: Column | str) -> Column:

@@ -36,19 +36,35 @@ def tokenize_reviews(df: DataFrame, text_col: str = "message") -> DataFrame:
     return df.withColumn("words", text.tokenize(text_col))
 
 
-def analyse(df: DataFrame, resources: TextResources, text_col: str = "message") -> DataFrame:
-    """Add ``words``, ``filtered``, ``stems``, ``bigrams`` and ``terms``."""
+def analyse(
+    df: DataFrame, resources: TextResources, text_col: str = "message", drop_empty: bool = False
+) -> DataFrame:
+    """Add ``words``, ``filtered``, ``stems``, ``bigrams`` and ``terms``.
+
+    With ``drop_empty`` rows without stems are removed; the test runs on the
+    filtered words (stemming maps words one to one), before stemming.
+    """
     staged = df.withColumn("words", text.tokenize(text_col))
     staged = staged.withColumn("filtered", text.remove_stop_words("words", resources.stop_words))
+    if drop_empty:
+        staged = staged.where(F.size("filtered") > 0)
     staged = staged.withColumn("stems", stemming.stem_array("filtered", resources.rules, resources.vowels))
     staged = staged.withColumn("bigrams", text.bigrams("stems"))
     return staged.withColumn("terms", F.concat("stems", "bigrams"))
 
 
+def filtered_words(df: DataFrame, resources: TextResources, text_col: str = "message") -> DataFrame:
+    """Add ``filtered``: the tokens of ``text_col`` without stop words."""
+    staged = df.withColumn("_words", text.tokenize(text_col))
+    return staged.withColumn("filtered", text.remove_stop_words("_words", resources.stop_words)).drop("_words")
+
+
 def analyse_stems(df: DataFrame, resources: TextResources, text_col: str = "message") -> DataFrame:
-    """Add only ``stems`` (tokens, stop-word removal and stemming fused)."""
-    filtered = text.remove_stop_words(text.tokenize(text_col), resources.stop_words)
-    return df.withColumn("stems", stemming.stem_array(filtered, resources.rules, resources.vowels))
+    """Add only ``stems``."""
+    staged = filtered_words(df, resources, text_col)
+    return staged.withColumn("stems", stemming.stem_array("filtered", resources.rules, resources.vowels)).drop(
+        "filtered"
+    )
 
 
 def drop_empty_documents(df: DataFrame, stems_col: str = "stems") -> DataFrame:
@@ -56,6 +72,18 @@ def drop_empty_documents(df: DataFrame, stems_col: str = "stems") -> DataFrame:
     return df.where(F.size(stems_col) > 0)
 
 
+def non_empty_stems(df: DataFrame, resources: TextResources, text_col: str = "message") -> DataFrame:
+    """Add ``stems`` and keep rows that have at least one.
+
+    Stemming maps words one to one, so the emptiness test runs on the
+    filtered words, before the more expensive stemming.
+    """
+    staged = filtered_words(df, resources, text_col).where(F.size("filtered") > 0)
+    return staged.withColumn("stems", stemming.stem_array("filtered", resources.rules, resources.vowels)).drop(
+        "filtered"
+    )
+
+
 def stem_by_dictionary(
     df: DataFrame, id_col: str, words_col: str, rules: DataFrame, vowels: str = stemming.DEFAULT_VOWELS
 ) -> DataFrame:

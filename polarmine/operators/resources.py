@@ -104,7 +104,7 @@ def translate_lexicon(
     kept = pairs.where(~F.col("translation").rlike(r"^\s*$"))
     return kept.select(
         "line_no",
-        stemming.stem_word(F.lower("translation"), rules, vowels).alias("term"),
+        stemming.stem_word("lower(translation)", rules, vowels).alias("term"),
         "score",
         "extra1",
         "extra2",

@@ -10,6 +10,9 @@ from polarmine.operators import corpus, dataset, resources
 from polarmine.sources.tables import Tables
 
 
+_RESOURCES: dict[tuple, object] = {}
+
+
 class Context:
     """Lazily loads the tables of one folder and the resources built from them."""
 
@@ -32,13 +35,20 @@ class Context:
     def emoticon_lexicon(self) -> DataFrame:
         return resources.load_emoticon_lexicon(self.tables.emoticon_lines)
 
-    @cached_property
+    def _memo(self, what: str, build):
+        """Collected resources, reused by every job of this session over this folder."""
+        key = (self.spark.sparkContext.applicationId, self.folder, what)
+        if key not in _RESOURCES:
+            _RESOURCES[key] = build()
+        return _RESOURCES[key]
+
+    @property
     def text(self) -> resources.TextResources:
-        return resources.TextResources.collect(self.stop_words, self.stem_rules)
+        return self._memo("text", lambda: resources.TextResources.collect(self.stop_words, self.stem_rules))
 
-    @cached_property
+    @property
     def emoticon_sets(self) -> resources.EmoticonSets:
-        return resources.EmoticonSets.collect(self.emoticon_lexicon)
+        return self._memo("emoticons", lambda: resources.EmoticonSets.collect(self.emoticon_lexicon))
 
     @cached_property
     def translated_lexicon(self) -> DataFrame:

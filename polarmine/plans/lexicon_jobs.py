@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarmine.operators import corpus, lexicon
+from polarmine.operators import corpus, dataset, lexicon, metrics
 from polarmine.plans.context import Context
 from polarmine.session import ensure_checkpoint_dir, new_run_dir
 from polarmine.sources import delimited
@@ -38,3 +38,92 @@ def build_domain_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "domain_lexicon")
     delimited.write_lexicon(ranked, out, ["term", "score"])
     return ranked.select("term", "pos_count", "neg_count", "score", "rank")
+
+
+def match_lexicon_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every corpus stem found in the translated lexicon, with position and score."""
+    ctx = Context(spark, folder)
+    stems = corpus.analyse_stems(ctx.corpus(), ctx.text)
+    return lexicon.match_lexicon(stems, "review_id", ctx.translated_terms)
+
+
+def lexicon_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight lexicon statistics of every corpus review against the translated lexicon."""
+    ctx = Context(spark, folder)
+    stems = corpus.analyse_stems(ctx.corpus().select("review_id", "message"), ctx.text).select("review_id", "stems")
+    return lexicon.lexicon_features(stems, "review_id", ctx.translated_terms).drop("stems")
+
+
+def translated_lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each translated lexicon term among corpus stems (0 when never seen)."""
+    ctx = Context(spark, folder)
+    stems = corpus.analyse_stems(ctx.corpus(), ctx.text)
+    counts = stems.select(F.explode("stems").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    return ctx.translated_terms.join(counts, "term", "left").select(
+        "term", "score", F.coalesce("n", F.lit(0)).cast("bigint").alias("occurrences")
+    )
+
+
+def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rating: reviews, stem occurrences, lexicon hits, reviews with a hit, hit share."""
+    ctx = Context(spark, folder)
+    stems = corpus.analyse_stems(ctx.corpus().select("review_id", "rating", "message"), ctx.text)
+    hits = lexicon.match_lexicon(stems, "review_id", ctx.translated_terms)
+    per_review_hits = hits.groupBy("review_id").agg(F.count(F.lit(1)).alias("_hits"))
+    per_review = stems.select("review_id", "rating", F.size("stems").alias("_stems")).join(
+        per_review_hits, "review_id", "left"
+    )
+    agg = per_review.groupBy("rating").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum("_stems").cast("bigint").alias("stems"),
+        F.coalesce(F.sum("_hits"), F.lit(0)).cast("bigint").alias("hits"),
+        F.count_if(F.col("_hits") > 0).alias("reviews_with_hit"),
+    )
+    return agg.withColumn("hit_share", F.try_divide(F.col("hits").cast("double"), F.col("stems").cast("double")))
+
+
+def lexicon_sign_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms of both the domain and the translated lexicon, and whether their signs agree."""
+    ctx = Context(spark, folder)
+    domain = domain_lexicon(ctx).select("term", F.col("score").alias("domain_score"))
+    translated = ctx.translated_terms.select("term", F.col("score").alias("translated_score"))
+    both = domain.join(translated, "term")
+    return both.withColumn("agree", (F.col("domain_score") >= 0) == (F.col("translated_score") >= 0))
+
+
+def category_domain_lexicons(spark: SparkSession, folder: str) -> DataFrame:
+    """A PMI lexicon per business category over its polar reviews.
+
+    Counts are first aggregated per (business, stem), which absorbs the
+    skew of very large businesses, then re-keyed by category through a join
+    with one row per business.
+    """
+    ctx = Context(spark, folder)
+    polar = dataset.select_polar_reviews(ctx.corpus())
+    stems = corpus.analyse_stems(polar.select("business_id", "rating", "message"), ctx.text)
+    exploded = stems.select("business_id", (F.col("rating") > 3).alias("_pos"), F.explode("stems").alias("term"))
+    per_business = exploded.groupBy("business_id", "term").agg(
+        F.count_if("_pos").alias("p"), F.count_if(~F.col("_pos")).alias("n")
+    )
+    categories = dataset.business_categories(ctx.tables.business_dump)
+    keyed = per_business.join(categories, "business_id", "left").withColumn(
+        "category", F.coalesce("category", F.lit("unknown"))
+    )
+    counts = keyed.groupBy("category", "term").agg(
+        F.sum("p").alias("pos_count"), F.sum("n").alias("neg_count")
+    ).where(F.col("pos_count") + F.col("neg_count") > 5)
+    return lexicon.grouped_pmi_lexicons(counts, "category")
+
+
+def evaluate_lexicon_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Lexicon-only rule on validation reviews: positive when the domain-lexicon total > 0.5."""
+    ctx = Context(spark, folder)
+    lex = domain_lexicon(ctx).select("term", "score")
+    valid = corpus.non_empty_stems(
+        ctx.split_reviews().where("split = 'validation'").select("review_id", "rating", "message"), ctx.text
+    ).select("review_id", "rating", "stems")
+    stats = lexicon.lexicon_features(valid, "review_id", lex)
+    scored = stats.select(
+        (F.col("rating") > 3).cast("double").alias("label"), (F.col("total") > 0.5).cast("double").alias("prediction")
+    )
+    return metrics.evaluate(scored)

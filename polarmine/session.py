@@ -9,6 +9,7 @@ overwrites or removes anything it did not create in the same run.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,17 +26,26 @@ RECOMMENDED_CONF = {
 }
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: on a cluster a machine-local
-    temporary folder would not survive the loss of an executor.
+    On a cluster the setting is required: a machine-local temporary folder
+    would not survive the loss of an executor.  A session with a local
+    master and no setting gets one fresh temporary folder for its lifetime.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if sc.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="polarmine-")
+        root = _LOCAL_ROOTS[sc.applicationId]
     return root.rstrip("/")
 
 
