@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarmine.operators import corpus, dataset
-from polarmine.plans.context import Context
+from polarmine.plans.context import SHARED_VIEWS_SQL, Context
 from polarmine.session import new_run_dir
 from polarmine.sources import delimited
 
@@ -101,3 +101,55 @@ def select_polar_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def label_reviews(spark: SparkSession, folder: str) -> DataFrame:
     archive = Context(spark, folder).tables.review_archive
     return dataset.binarize_rating(corpus.dedupe_reviews(archive)).select("review_id", "rating", "label")
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+_RATING_SQL = """CASE WHEN {r} IS NULL OR regexp_replace({r}, '^\\s+|\\s+$', '', 'g') = '' THEN -1
+     WHEN regexp_matches(regexp_replace({r}, '^\\s+|\\s+$', '', 'g'), '^[+-]?[0-9]+$')
+       THEN TRY_CAST(regexp_replace({r}, '^\\s+|\\s+$', '', 'g') AS INT) END"""
+
+INGEST_BUSINESS_DUMP_SQL = f"""
+WITH typed AS (
+  SELECT business_id, name, category, coalesce(cities, []) AS cities,
+         list_transform(coalesce(reviews, []), lambda x: {{'review_date': x.review_date, 'user_id': x.user_id,
+             'rating': {_RATING_SQL.format(r="x.rating")}, 'message': x.message}}) AS all_reviews
+  FROM business_dump
+)
+SELECT business_id, name, category, cities, list_filter(all_reviews, lambda x: x.rating IS NOT NULL) AS reviews,
+       CAST(len(all_reviews) - len(list_filter(all_reviews, lambda x: x.rating IS NOT NULL)) AS INT) AS bad_reviews
+FROM typed
+"""
+FLATTEN_DUMP_REVIEWS_SQL = f"""
+WITH b AS (SELECT DISTINCT * FROM business_dump WHERE len(reviews) > 0),
+e AS (SELECT business_id, unnest(generate_series(0, len(reviews) - 1)) AS review_pos, reviews FROM b),
+r AS (SELECT business_id, review_pos, reviews[review_pos + 1] AS x FROM e),
+t AS (
+  SELECT business_id, CAST(review_pos AS INT) AS review_pos, x.user_id AS user_id,
+         {_RATING_SQL.format(r="x.rating")} AS rating,
+         array_to_string(list_transform(string_split(coalesce(x.message, ''), chr(10)),
+             lambda p: regexp_replace(regexp_replace(p, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '[\\x00-\\x1f]', '', 'g')),
+             '') AS message
+  FROM r
+)
+SELECT * FROM t WHERE rating IS NOT NULL
+"""
+DEDUPE_REVIEW_ARCHIVE_SQL = "SELECT DISTINCT review_id, user_id, rating, business_id, message FROM review_archive"
+QUARANTINE_FLAT_REVIEWS_SQL = """
+SELECT review_id, rating,
+       CASE WHEN message IS NULL OR message = '' THEN 'no_message' ELSE 'bad_rating' END AS reason
+FROM (SELECT DISTINCT * FROM review_archive)
+WHERE message IS NULL OR message = '' OR NOT (rating = -1 OR rating BETWEEN 1 AND 5)
+"""
+SPLIT_REVIEW_DATASET_SQL = SHARED_VIEWS_SQL + "SELECT review_id, rating, message, split FROM split"
+READ_LABELED_SETS_SQL = SHARED_VIEWS_SQL + "SELECT split, rating, message FROM split"
+BUSINESS_DIRECTORY_SQL = """
+SELECT business_id, regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS name,
+       regexp_replace(category, '^\\s+|\\s+$', '', 'g') AS category,
+       coalesce(array_to_string(cities, ' '), '') AS cities
+FROM (SELECT DISTINCT * FROM business_dump)
+"""
+SELECT_POLAR_REVIEWS_SQL = SHARED_VIEWS_SQL + "SELECT review_id, rating, stratum FROM polar"
+LABEL_REVIEWS_SQL = """
+SELECT review_id, rating, CAST(CASE WHEN rating > 3 THEN 1 ELSE 0 END AS DOUBLE) AS label
+FROM (SELECT DISTINCT * FROM review_archive)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarmine.operators import corpus, dataset, lexicon, metrics
-from polarmine.plans.context import Context
+from polarmine.plans.context import SHARED_VIEWS_SQL, Context
 from polarmine.session import ensure_checkpoint_dir, new_run_dir
 from polarmine.sources import delimited
 
@@ -127,3 +127,105 @@ def evaluate_lexicon_baseline(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("rating") > 3).cast("double").alias("label"), (F.col("total") > 0.5).cast("double").alias("prediction")
     )
     return metrics.evaluate(scored)
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+_STEM_POSITIONS_SQL = """,
+stem_pos AS (
+  SELECT review_id, rating, unnest(stems) AS term, unnest(generate_series(0, len(stems) - 1)) AS pos FROM stems
+),
+hits AS (SELECT p.review_id, p.rating, p.pos, p.term, t.score FROM stem_pos p JOIN translated_terms t USING (term))
+"""
+
+COUNT_CLASS_TERMS_SQL = SHARED_VIEWS_SQL + "SELECT term, pos_count, neg_count FROM class_counts"
+CLASS_TOKEN_TOTALS_SQL = SHARED_VIEWS_SQL + """
+SELECT CAST(coalesce(sum(pos_count), 0) AS BIGINT) AS pos_total, CAST(coalesce(sum(neg_count), 0) AS BIGINT) AS neg_total,
+       CAST(coalesce(sum(pos_count + neg_count), 0) AS BIGINT) AS total, CAST(count(*) AS BIGINT) AS terms
+FROM class_counts
+"""
+BUILD_DOMAIN_LEXICON_SQL = SHARED_VIEWS_SQL + """
+SELECT term, pos_count, neg_count, score, CAST(row_number() OVER (ORDER BY score DESC, term) AS INT) AS rank FROM domain
+"""
+MATCH_LEXICON_HITS_SQL = SHARED_VIEWS_SQL + _STEM_POSITIONS_SQL + """
+SELECT review_id, CAST(pos AS INT) AS pos, term, score FROM hits
+"""
+
+
+def _stats_sql(hits: str, docs: str) -> str:
+    """The eight lexicon statistics of ``docs`` (review_id, stems) from ``hits`` (review_id, pos, score)."""
+    return f""",
+hit_agg AS (
+  SELECT review_id,
+         count(*) FILTER (WHERE score >= 0) AS pc, count(*) FILTER (WHERE score < 0) AS nc,
+         sum(score) FILTER (WHERE score >= 0) AS ps, sum(score) FILTER (WHERE score < 0) AS ns,
+         sum(score) AS tot, max(score) AS mx, arg_max(score, pos) FILTER (WHERE score >= 0) AS lps,
+         max(pos) AS last_pos, arg_max(score, pos) AS last_hit
+  FROM {hits} GROUP BY review_id
+),
+doc_stats AS (
+  SELECT d.review_id,
+         CAST(coalesce(a.pc, 0) AS INT) AS pos_count, CAST(coalesce(a.nc, 0) AS INT) AS neg_count,
+         CASE WHEN a.last_pos = len(d.stems) - 1 THEN a.last_hit ELSE 0.0 END AS last_score,
+         coalesce(a.ps, 0.0) AS pos_sum, coalesce(a.ns, 0.0) AS neg_sum, coalesce(a.tot, 0.0) AS total,
+         coalesce(a.mx, 0.0) AS max_score, coalesce(a.lps, 0.0) AS last_pos_score
+  FROM {docs} d LEFT JOIN hit_agg a USING (review_id)
+)
+"""
+
+
+LEXICON_FEATURE_STATS_SQL = SHARED_VIEWS_SQL + _STEM_POSITIONS_SQL + _stats_sql("hits", "stems") + """
+SELECT * FROM doc_stats
+"""
+TRANSLATED_LEXICON_COVERAGE_SQL = SHARED_VIEWS_SQL + """,
+occ AS (SELECT term, count(*) AS n FROM (SELECT unnest(stems) AS term FROM stems) GROUP BY term)
+SELECT t.term, t.score, CAST(coalesce(o.n, 0) AS BIGINT) AS occurrences
+FROM translated_terms t LEFT JOIN occ o USING (term)
+"""
+LEXICON_COVERAGE_SQL = SHARED_VIEWS_SQL + _STEM_POSITIONS_SQL + """,
+per_review AS (
+  SELECT s.review_id, s.rating, len(s.stems) AS n, coalesce(h.n, 0) AS hits
+  FROM stems s LEFT JOIN (SELECT review_id, count(*) AS n FROM hits GROUP BY review_id) h USING (review_id)
+)
+SELECT rating, CAST(count(*) AS BIGINT) AS reviews, CAST(sum(n) AS BIGINT) AS stems, CAST(sum(hits) AS BIGINT) AS hits,
+       CAST(count(*) FILTER (WHERE hits > 0) AS BIGINT) AS reviews_with_hit,
+       CASE WHEN sum(n) = 0 THEN NULL ELSE CAST(sum(hits) AS DOUBLE) / sum(n) END AS hit_share
+FROM per_review GROUP BY rating
+"""
+LEXICON_SIGN_AGREEMENT_SQL = SHARED_VIEWS_SQL + """
+SELECT d.term, d.score AS domain_score, t.score AS translated_score, (d.score >= 0) = (t.score >= 0) AS agree
+FROM domain d JOIN translated_terms t USING (term)
+"""
+CATEGORY_DOMAIN_LEXICONS_SQL = SHARED_VIEWS_SQL + """,
+cat_reviews AS (
+  SELECT s.rating, s.stems, coalesce(b.category, 'unknown') AS category
+  FROM stems s LEFT JOIN business_category b USING (business_id) WHERE s.rating IN (1, 2, 4, 5)
+),
+cc AS (
+  SELECT category, term, count(*) FILTER (WHERE rating > 3) AS pos_count, count(*) FILTER (WHERE rating < 3) AS neg_count
+  FROM (SELECT category, rating, unnest(stems) AS term FROM cat_reviews) GROUP BY category, term HAVING count(*) > 5
+),
+ct AS (SELECT category, CAST(sum(pos_count) AS DOUBLE) AS P, CAST(sum(neg_count) AS DOUBLE) AS N FROM cc GROUP BY category)
+SELECT c.category, c.term, c.pos_count, c.neg_count,
+       (CASE WHEN c.pos_count = 0 THEN 0.0
+             ELSE log2(c.pos_count * (t.P + t.N) / ((c.pos_count + c.neg_count) * t.P)) END)
+     - (CASE WHEN c.neg_count = 0 THEN 0.0
+             ELSE log2(c.neg_count * (t.P + t.N) / ((c.pos_count + c.neg_count) * t.N)) END) AS score
+FROM cc c JOIN ct t USING (category)
+"""
+EVALUATE_LEXICON_BASELINE_SQL = SHARED_VIEWS_SQL + """,
+v AS (SELECT review_id, rating, stems FROM split_stems WHERE split = 'validation' AND len(stems) > 0),
+tot AS (
+  SELECT v.review_id, any_value(v.rating) AS rating, coalesce(sum(d.score), 0.0) AS total
+  FROM (SELECT review_id, rating, unnest(stems) AS term FROM v) v LEFT JOIN domain d USING (term) GROUP BY v.review_id
+),
+c AS (
+  SELECT count(*) FILTER (WHERE total <= 0.5) AS p, count(*) FILTER (WHERE rating <= 3) AS a,
+         count(*) FILTER (WHERE total <= 0.5 AND rating <= 3) AS c FROM tot
+),
+r AS (
+  SELECT p, a, c, CASE WHEN p = 0 THEN NULL ELSE c / p END AS pr, CASE WHEN a = 0 THEN NULL ELSE c / a END AS re FROM c
+)
+SELECT CAST(p AS BIGINT) AS predicted_negatives, CAST(a AS BIGINT) AS actual_negatives, CAST(c AS BIGINT) AS correct_negatives,
+       pr AS precision, re AS recall, CASE WHEN pr + re = 0 THEN NULL ELSE 2 * pr * re / (pr + re) END AS f1
+FROM r
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from polarmine.functions import text
 from polarmine.operators import corpus, dataset, features
-from polarmine.plans.context import Context
+from polarmine.plans.context import SHARED_VIEWS_SQL, Context
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -155,3 +155,50 @@ def approx_message_length_quantiles(spark: SparkSession, folder: str) -> DataFra
     return agg.select(
         "rating", "reviews", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(("p50", "p90", "p99"))]
     )
+
+
+# Reference SQL (DuckDB) stating what each exact job returns.
+BUSINESS_POLARITY_SUMMARY_SQL = """
+SELECT business_id, count(*) AS reviews, count(*) FILTER (WHERE rating BETWEEN 1 AND 5) AS rated,
+       avg(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS mean_rating,
+       count(*) FILTER (WHERE rating IN (4, 5)) AS positives, count(*) FILTER (WHERE rating IN (1, 2)) AS negatives,
+       CASE WHEN count(*) FILTER (WHERE rating IN (1, 2, 4, 5)) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE rating IN (4, 5)) AS DOUBLE) / count(*) FILTER (WHERE rating IN (1, 2, 4, 5))
+       END AS positive_share
+FROM (SELECT DISTINCT * FROM review_archive) GROUP BY business_id
+"""
+CATEGORY_POLARITY_SUMMARY_SQL = SHARED_VIEWS_SQL + """
+SELECT coalesce(b.category, 'unknown') AS category, count(DISTINCT a.business_id) AS businesses, count(*) AS reviews,
+       count(*) FILTER (WHERE rating IN (4, 5)) AS positives, count(*) FILTER (WHERE rating IN (1, 2)) AS negatives,
+       count(*) FILTER (WHERE rating = -1) AS unrated,
+       CASE WHEN count(*) FILTER (WHERE rating IN (1, 2, 4, 5)) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE rating IN (4, 5)) AS DOUBLE) / count(*) FILTER (WHERE rating IN (1, 2, 4, 5))
+       END AS positive_share
+FROM archive a LEFT JOIN business_category b USING (business_id) GROUP BY 1
+"""
+TOP_TERMS_PER_BUSINESS_SQL = SHARED_VIEWS_SQL + """,
+c AS (SELECT business_id, term, count(*) AS occurrences
+      FROM (SELECT business_id, unnest(stems) AS term FROM stems) GROUP BY business_id, term),
+r AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY occurrences DESC, term) AS rank FROM c)
+SELECT business_id, CAST(rank AS INT) AS rank, term, occurrences FROM r WHERE rank <= 10
+"""
+COMMENT_ARRIVAL_LAG_SQL = """
+SELECT coalesce(channel, 'unknown') AS channel, count(*) AS comments,
+       count(*) FILTER (WHERE lag > 3600) AS late, count(*) FILTER (WHERE lag < 0) AS early, max(lag) AS max_lag_seconds
+FROM (SELECT channel, (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS lag FROM (SELECT DISTINCT * FROM comment_stream))
+GROUP BY 1
+"""
+
+
+def _crosstab_sql() -> str:
+    from polarmine.plans.text_jobs import EMOTICON_COUNTS_VIEWS_SQL
+
+    return EMOTICON_COUNTS_VIEWS_SQL + """
+SELECT rating, count(*) AS reviews, count(*) FILTER (WHERE pos_emoticons > 0) AS reviews_pos,
+       count(*) FILTER (WHERE neg_emoticons > 0) AS reviews_neg,
+       CAST(sum(pos_emoticons) AS BIGINT) AS pos_emoticons, CAST(sum(neg_emoticons) AS BIGINT) AS neg_emoticons
+FROM emo_counts GROUP BY rating
+"""
+
+
+EMOTICON_RATING_CROSSTAB_SQL = _crosstab_sql()
