@@ -26,7 +26,9 @@ EMOTICON_PATTERN = r"[:=;][oO-]?[Dd()\[\]/\\OpP]"
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 _CONTROL = r"[\x00-\x1f]"
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+def empty_strings() -> Column:
+    """An empty ``array<string>`` literal."""
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -85,7 +87,7 @@ def bigrams(stems: Column | str) -> Column:
     pairs = F.zip_with(
         F.slice(s, 1, n - 1), F.slice(s, 2, n - 1), lambda a, b: F.concat(a, F.lit(" "), b)
     )
-    return F.when(n > 1, pairs).otherwise(EMPTY_STRINGS)
+    return F.when(n > 1, pairs).otherwise(empty_strings())
 
 
 def terms(stems: Column | str) -> Column:

@@ -100,5 +100,5 @@ def stem_by_dictionary(
         F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("p")
     )
     return df.select(id_col).join(stemmed, id_col, "left").select(
-        id_col, F.coalesce(F.transform("p", lambda s: s["stem"]), text.EMPTY_STRINGS).alias("stems")
+        id_col, F.coalesce(F.transform("p", lambda s: s["stem"]), text.empty_strings()).alias("stems")
     )

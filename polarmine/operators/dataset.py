@@ -46,7 +46,7 @@ def type_businesses(businesses: DataFrame) -> DataFrame:
         "business_id",
         "name",
         "category",
-        F.coalesce("cities", text.EMPTY_STRINGS).alias("cities"),
+        F.coalesce("cities", text.empty_strings()).alias("cities"),
         good.cast(f"array<{TYPED_REVIEW}>").alias("reviews"),
         (F.size(flagged) - F.size(good)).cast("int").alias("bad_reviews"),
     )
