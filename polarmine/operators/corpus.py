@@ -18,13 +18,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from polarmine.functions.arrays import explode_elements
 from polarmine.functions import stemming, text
 from polarmine.operators.resources import TextResources
 
 
 def dedupe_reviews(archive: DataFrame, key: str = "review_id") -> DataFrame:
-    """One row per review id; copies under one id are identical, so any survives."""
-    return archive.dropDuplicates([key])
+    """One row per ``key``.
+
+    Rows repeated under one key are identical copies (overlapping exports,
+    redeliveries), so a whole-row ``distinct`` keeps exactly one per key.
+    It plans as a hash aggregation with map-side combining; keeping the
+    first row per key instead would sort both sides of the shuffle.
+    """
+    return archive.distinct()
 
 
 def review_corpus(archive: DataFrame) -> DataFrame:
@@ -94,7 +101,7 @@ def stem_by_dictionary(
     dictionary and regrouped per row in position order.  Returns ``id_col``
     and ``stems``; rows with no words get an empty array.
     """
-    occurrences = df.select(id_col, F.posexplode(words_col).alias("pos", "word"))
+    occurrences = explode_elements(df, words_col, "word", [id_col], pos="pos")
     dictionary = stemming.stem_dictionary(occurrences.select("word").distinct(), rules, "word", vowels)
     stemmed = occurrences.join(dictionary, "word").groupBy(id_col).agg(
         F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("p")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polarmine.functions.arrays import explode_elements
 from polarmine.functions import sqltext, text
 from polarmine.operators.lexicon import STAT_NAMES, stats_from_hits
 from polarmine.operators.resources import EmoticonSets
@@ -70,12 +71,14 @@ def document_features(
 ) -> DataFrame:
     """Per document: ``keep`` columns, the 18 dense features and ``term_ids``.
 
-    ``df`` must carry ``stems`` and ``terms``.  When ``vocabulary`` has a
+    ``df`` must carry ``stems`` and ``terms``, and either the raw text or
+    the emoticon counts already computed (``pos_emoticons``,
+    ``neg_emoticons``).  When ``vocabulary`` has a
     ``weight`` column the result also has ``bow_margin``, the sum of the
     weights of the document's terms, added in term-id order.
     """
     weighted = "weight" in vocabulary.columns
-    stems = df.select(id_col, F.posexplode("stems").alias("pos", "term"))
+    stems = explode_elements(df, "stems", "term", [id_col], pos="pos")
     lex_hits = [
         stems.join(lex.select("term", "score"), "term").select(
             id_col, F.lit(tag).alias("src"), F.col("pos").cast("int").alias("pos"), "score",
@@ -98,9 +101,11 @@ def document_features(
         hits_of("t").alias("_t"),
         F.array_sort(F.collect_list(F.when(F.col("src") == "b", F.struct("term_id", "weight")))).alias("_b"),
     )
-    base = emoticon_features(
-        df.select(id_col, *keep, text_col, F.size("stems").alias("n_stems")), emoticon_sets, text_col
-    ).drop(text_col)
+    base = df.select(id_col, *keep, *[c for c in (*EMOTICON_COLUMNS, text_col) if c in df.columns],
+                     F.size("stems").alias("n_stems"))
+    if not set(EMOTICON_COLUMNS) <= set(df.columns):
+        base = emoticon_features(base, emoticon_sets, text_col)
+    base = base.drop(text_col)
     joined = base.join(grouped, id_col, "left")
     bow = F.coalesce(F.col("_b"), F.array().cast("array<struct<term_id:int,weight:double>>"))
     out = [

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polarmine.functions.arrays import explode_elements
 from polarmine.operators.ordering import dense_index
 
 STAT_NAMES = (
@@ -36,7 +37,7 @@ def class_term_counts(
     a stem repeated in a document counts each time.
     """
     is_pos = positive if positive is not None else (F.col("rating") > 3)
-    exploded = df.select(is_pos.alias("_pos"), F.explode(stems_col).alias("term"))
+    exploded = explode_elements(df, stems_col, "term", [is_pos.alias("_pos")])
     counts = exploded.groupBy("term").agg(
         F.count_if(F.col("_pos")).alias("pos_count"), F.count_if(~F.col("_pos")).alias("neg_count")
     )
@@ -93,7 +94,7 @@ def rank_lexicon(lexicon: DataFrame, tie_break: str = "term") -> DataFrame:
 
 def match_lexicon(df: DataFrame, id_col: str, lexicon: DataFrame, stems_col: str = "stems") -> DataFrame:
     """One row per (document, position) whose stem is a lexicon term."""
-    exploded = df.select(id_col, F.posexplode(stems_col).alias("pos", "term"))
+    exploded = explode_elements(df, stems_col, "term", [id_col], pos="pos")
     return exploded.join(lexicon.select("term", "score"), "term").select(
         id_col, F.col("pos").cast("int"), "term", "score"
     )
@@ -141,9 +142,14 @@ def stats_from_hits(hits: Column, n_stems: Column, prefix: str = "") -> list[Col
 def lexicon_features(
     df: DataFrame, id_col: str, lexicon: DataFrame, prefix: str = "", stems_col: str = "stems"
 ) -> DataFrame:
-    """``df`` with the eight statistics against ``lexicon`` (all rows kept)."""
+    """``df`` without ``stems_col``, plus the eight statistics against ``lexicon``.
+
+    Every row is kept.  Only the stem count of each document travels to the
+    join with the grouped hits, not the stems themselves.
+    """
     grouped = hit_list(match_lexicon(df, id_col, lexicon, stems_col), id_col)
-    joined = df.join(grouped, id_col, "left")
+    base = df.withColumn("_n", F.size(stems_col)).drop(stems_col)
+    joined = base.join(grouped, id_col, "left")
     return joined.select(
-        *[c for c in df.columns], *stats_from_hits(F.col("hits"), F.size(stems_col), prefix)
+        *[c for c in df.columns if c != stems_col], *stats_from_hits(F.col("hits"), F.col("_n"), prefix)
     )

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from polarmine.functions.arrays import explode_elements
 from polarmine.operators.ordering import dense_index
 
 
 def term_counts(df: DataFrame, terms_col: str = "terms") -> DataFrame:
     """Total occurrences of each term (occurrences, not documents)."""
-    return df.select(F.explode(terms_col).alias("term")).groupBy("term").agg(
+    return explode_elements(df, terms_col, "term").groupBy("term").agg(
         F.count(F.lit(1)).alias("freq")
     )
 
@@ -42,7 +43,7 @@ def build_vocabulary(df: DataFrame, stop_words: DataFrame, terms_col: str = "ter
 
 def term_hits(df: DataFrame, id_col: str, vocabulary: DataFrame, terms_col: str = "terms") -> DataFrame:
     """``(id, term_id[, weight])`` for each distinct vocabulary term of each row."""
-    distinct_terms = df.select(id_col, F.explode(F.array_distinct(terms_col)).alias("term"))
+    distinct_terms = explode_elements(df, F.array_distinct(terms_col), "term", [id_col])
     return distinct_terms.join(vocabulary.drop("freq"), "term").drop("term")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polarmine.functions.arrays import explode_elements
 from polarmine.operators import corpus, dataset, lexicon, metrics
 from polarmine.plans.context import SHARED_VIEWS_SQL, Context
 from polarmine.session import ensure_checkpoint_dir, new_run_dir
@@ -51,14 +52,14 @@ def lexicon_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The eight lexicon statistics of every corpus review against the translated lexicon."""
     ctx = Context(spark, folder)
     stems = corpus.analyse_stems(ctx.corpus().select("review_id", "message"), ctx.text).select("review_id", "stems")
-    return lexicon.lexicon_features(stems, "review_id", ctx.translated_terms).drop("stems")
+    return lexicon.lexicon_features(stems, "review_id", ctx.translated_terms)
 
 
 def translated_lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each translated lexicon term among corpus stems (0 when never seen)."""
     ctx = Context(spark, folder)
     stems = corpus.analyse_stems(ctx.corpus(), ctx.text)
-    counts = stems.select(F.explode("stems").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    counts = explode_elements(stems, "stems", "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     return ctx.translated_terms.join(counts, "term", "left").select(
         "term", "score", F.coalesce("n", F.lit(0)).cast("bigint").alias("occurrences")
     )
@@ -101,7 +102,7 @@ def category_domain_lexicons(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
     polar = dataset.select_polar_reviews(ctx.corpus())
     stems = corpus.analyse_stems(polar.select("business_id", "rating", "message"), ctx.text)
-    exploded = stems.select("business_id", (F.col("rating") > 3).alias("_pos"), F.explode("stems").alias("term"))
+    exploded = explode_elements(stems, "stems", "term", ["business_id", (F.col("rating") > 3).alias("_pos")])
     per_business = exploded.groupBy("business_id", "term").agg(
         F.count_if("_pos").alias("p"), F.count_if(~F.col("_pos")).alias("n")
     )

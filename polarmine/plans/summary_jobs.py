@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from polarmine.functions.arrays import explode_elements
 from polarmine.functions import text
 from polarmine.operators import corpus, dataset, features
 from polarmine.plans.context import SHARED_VIEWS_SQL, Context
@@ -76,7 +77,7 @@ def top_terms_per_business(spark: SparkSession, folder: str, k: int = 10) -> Dat
     """The ``k`` most frequent stems of each business, ties by term."""
     ctx = Context(spark, folder)
     stems = corpus.analyse_stems(ctx.corpus().select("business_id", "message"), ctx.text)
-    counts = stems.select("business_id", F.explode("stems").alias("term")).groupBy("business_id", "term").agg(
+    counts = explode_elements(stems, "stems", "term", ["business_id"]).groupBy("business_id", "term").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
     order = Window.partitionBy("business_id").orderBy(F.col("occurrences").desc(), F.col("term").asc())
@@ -135,7 +136,7 @@ def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
     cut so that no term at or above it is missed.
     """
     ctx = Context(spark, folder)
-    terms = ctx.analysed_corpus().select(F.explode("terms").alias("term"))
+    terms = explode_elements(ctx.analysed_corpus(), "terms", "term")
     sketch = terms.agg(
         F.count(F.lit(1)).alias("n"),
         F.expr(f"approx_top_k(term, {FREQUENT_TOP_K}, {FREQUENT_ITEMS_TRACKED})").alias("top"),

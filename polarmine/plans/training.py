@@ -39,8 +39,20 @@ class Trained:
 
 
 def analysed_split(ctx: Context) -> DataFrame:
-    """Training and validation reviews with stems and terms, stem-less ones dropped."""
-    return corpus.analyse(ctx.split_reviews(), ctx.text, drop_empty=True)
+    """Training and validation reviews with stems, terms and emoticon counts.
+
+    Reviews without stems are dropped.  The text is analysed once, written
+    under the shared work folder and read back, so every later step (lexicon
+    induction, vocabulary, features) reads stored arrays instead of
+    analysing the text again.
+    """
+    analysed = corpus.analyse(ctx.split_reviews(), ctx.text, drop_empty=True)
+    with_emoticons = features.emoticon_features(analysed, ctx.emoticon_sets)
+    out = new_run_dir(ctx.spark, "analysed_split")
+    with_emoticons.select(
+        "review_id", "rating", "split", "stems", "terms", *features.EMOTICON_COLUMNS
+    ).write.parquet(out)
+    return ctx.spark.read.parquet(out)
 
 
 def assemble(ctx: Context, analysed: DataFrame, domain: DataFrame, vocab: DataFrame) -> DataFrame:
