@@ -203,3 +203,21 @@ FROM emo_counts GROUP BY rating
 
 
 EMOTICON_RATING_CROSSTAB_SQL = _crosstab_sql()
+
+
+def user_polarity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewer: reviews, rated reviews, mean rating, positives, negatives, positive share.
+
+    Heavy reviewers are absorbed by map-side partial aggregation: each task
+    sends one partial row per reviewer it saw.
+    """
+    reviews = corpus.dedupe_reviews(Context(spark, folder).tables.review_archive)
+    agg = reviews.groupBy("user_id").agg(*_polarity_counts())
+    return agg.select(
+        "user_id", "reviews", "rated",
+        F.try_divide(F.col("_rating_sum").cast("double"), F.col("rated").cast("double")).alias("mean_rating"),
+        "positives", "negatives", _share(),
+    )
+
+
+USER_POLARITY_SUMMARY_SQL = BUSINESS_POLARITY_SUMMARY_SQL.replace("business_id", "user_id")
