@@ -23,20 +23,26 @@ from polarmine.functions import stemming, text
 from polarmine.operators.resources import TextResources
 
 
-def dedupe_reviews(archive: DataFrame, key: str = "review_id") -> DataFrame:
-    """One row per ``key``.
+def dedupe_reviews(archive: DataFrame, key: str = "review_id", columns: list[str] | None = None) -> DataFrame:
+    """One row per ``key``, with ``columns`` (all columns when omitted).
 
     Rows repeated under one key are identical copies (overlapping exports,
-    redeliveries), so a whole-row ``distinct`` keeps exactly one per key.
-    It plans as a hash aggregation with map-side combining; keeping the
-    first row per key instead would sort both sides of the shuffle.
+    redeliveries), so ``distinct`` over any projection that keeps the key
+    leaves exactly one row per key.  Projecting first keeps columns a job
+    does not read (above all the message text) out of the shuffle.  It
+    plans as a hash aggregation with map-side combining; keeping the first
+    row per key instead would sort both sides of the shuffle.
     """
+    if columns is not None:
+        archive = archive.select(key, *[c for c in columns if c != key])
     return archive.distinct()
 
 
-def review_corpus(archive: DataFrame) -> DataFrame:
+def review_corpus(archive: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Deduplicated reviews that have a message (possibly empty)."""
-    return dedupe_reviews(archive).where(F.col("message").isNotNull())
+    if columns is not None and "message" not in columns:
+        columns = [*columns, "message"]
+    return dedupe_reviews(archive.where(F.col("message").isNotNull()), columns=columns)
 
 
 def tokenize_reviews(df: DataFrame, text_col: str = "message") -> DataFrame:

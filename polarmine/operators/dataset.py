@@ -136,8 +136,12 @@ def stratified_split(
 
 
 def quarantine_flat_reviews(df: DataFrame) -> DataFrame:
-    """Rows the flat review reader would skip, with the first failing check."""
-    reason = F.when(F.col("message").isNull() | (F.col("message") == ""), F.lit("no_message")).when(
+    """Rows the flat review reader would skip, with the first failing check.
+
+    ``df`` has ``message``, or a boolean ``no_message`` computed from it.
+    """
+    empty = F.col("no_message") if "no_message" in df.columns else (F.col("message").isNull() | (F.col("message") == ""))
+    reason = F.when(empty, F.lit("no_message")).when(
         ~((F.col("rating") == -1) | F.col("rating").between(1, 5)), F.lit("bad_rating")
     )
     return df.select("review_id", "rating", reason.alias("reason")).where(F.col("reason").isNotNull())

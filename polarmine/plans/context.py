@@ -63,18 +63,21 @@ class Context:
         return resources.lowest_score_per_term(self.translated_lexicon)
 
     # corpora ---------------------------------------------------------------
-    def corpus(self) -> DataFrame:
-        """Deduplicated archive reviews with a message."""
-        return corpus.review_corpus(self.tables.review_archive)
+    def corpus(self, *columns: str) -> DataFrame:
+        """Deduplicated archive reviews with a message: ``review_id``, ``message`` and ``columns``.
 
-    def analysed_corpus(self) -> DataFrame:
-        return corpus.analyse(self.corpus(), self.text)
+        Without ``columns`` every archive column is kept.
+        """
+        return corpus.review_corpus(self.tables.review_archive, list(columns) if columns else None)
+
+    def analysed_corpus(self, *columns: str) -> DataFrame:
+        """The corpus (``review_id``, ``message`` and ``columns``) with its text analysed."""
+        return corpus.analyse(self.corpus("message", *columns), self.text)
 
     def split_reviews(self) -> DataFrame:
         """Training and validation reviews (polar, non-empty messages)."""
-        polar = dataset.select_polar_reviews(
-            corpus.dedupe_reviews(self.tables.review_archive).where("message IS NOT NULL AND message != ''")
-        )
+        kept = self.tables.review_archive.where("message IS NOT NULL AND message != '' AND rating IN (1, 2, 4, 5)")
+        polar = dataset.select_polar_reviews(corpus.dedupe_reviews(kept, columns=["rating", "message"]))
         return dataset.stratified_split(polar, seed=self.seed)
 
     def training_reviews(self) -> DataFrame:

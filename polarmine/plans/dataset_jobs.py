@@ -48,7 +48,9 @@ def quarantine_flat_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews the polarity jobs must skip (no message, bad rating), written as a table."""
     archive = Context(spark, folder).tables.review_archive
     out = new_run_dir(spark, "quarantine_flat_reviews")
-    dataset.quarantine_flat_reviews(corpus.dedupe_reviews(archive)).write.parquet(out)
+    # Only whether the message is empty travels through the dedup, not the text.
+    flagged = archive.select("review_id", "rating", (F.col("message").isNull() | (F.col("message") == "")).alias("no_message"))
+    dataset.quarantine_flat_reviews(corpus.dedupe_reviews(flagged)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -94,13 +96,13 @@ def business_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_polar_reviews(spark: SparkSession, folder: str) -> DataFrame:
     archive = Context(spark, folder).tables.review_archive
-    kept = corpus.dedupe_reviews(archive).where("message IS NOT NULL AND message != ''")
+    kept = corpus.dedupe_reviews(archive.where("message IS NOT NULL AND message != ''"), columns=["rating"])
     return dataset.select_polar_reviews(kept).select("review_id", "rating", "stratum")
 
 
 def label_reviews(spark: SparkSession, folder: str) -> DataFrame:
     archive = Context(spark, folder).tables.review_archive
-    return dataset.binarize_rating(corpus.dedupe_reviews(archive)).select("review_id", "rating", "label")
+    return dataset.binarize_rating(corpus.dedupe_reviews(archive, columns=["rating"])).select("review_id", "rating", "label")
 
 
 # Reference SQL (DuckDB) stating what each job returns.

@@ -44,21 +44,21 @@ def build_domain_lexicon(spark: SparkSession, folder: str) -> DataFrame:
 def match_lexicon_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Every corpus stem found in the translated lexicon, with position and score."""
     ctx = Context(spark, folder)
-    stems = corpus.analyse_stems(ctx.corpus(), ctx.text)
+    stems = corpus.analyse_stems(ctx.corpus("message"), ctx.text)
     return lexicon.match_lexicon(stems, "review_id", ctx.translated_terms)
 
 
 def lexicon_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The eight lexicon statistics of every corpus review against the translated lexicon."""
     ctx = Context(spark, folder)
-    stems = corpus.analyse_stems(ctx.corpus().select("review_id", "message"), ctx.text).select("review_id", "stems")
+    stems = corpus.analyse_stems(ctx.corpus("message").select("review_id", "message"), ctx.text).select("review_id", "stems")
     return lexicon.lexicon_features(stems, "review_id", ctx.translated_terms)
 
 
 def translated_lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each translated lexicon term among corpus stems (0 when never seen)."""
     ctx = Context(spark, folder)
-    stems = corpus.analyse_stems(ctx.corpus(), ctx.text)
+    stems = corpus.analyse_stems(ctx.corpus("message"), ctx.text)
     counts = explode_elements(stems, "stems", "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     return ctx.translated_terms.join(counts, "term", "left").select(
         "term", "score", F.coalesce("n", F.lit(0)).cast("bigint").alias("occurrences")
@@ -68,7 +68,7 @@ def translated_lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per rating: reviews, stem occurrences, lexicon hits, reviews with a hit, hit share."""
     ctx = Context(spark, folder)
-    stems = corpus.analyse_stems(ctx.corpus().select("review_id", "rating", "message"), ctx.text)
+    stems = corpus.analyse_stems(ctx.corpus("rating").select("review_id", "rating", "message"), ctx.text)
     hits = lexicon.match_lexicon(stems, "review_id", ctx.translated_terms)
     per_review_hits = hits.groupBy("review_id").agg(F.count(F.lit(1)).alias("_hits"))
     per_review = stems.select("review_id", "rating", F.size("stems").alias("_stems")).join(
@@ -100,7 +100,7 @@ def category_domain_lexicons(spark: SparkSession, folder: str) -> DataFrame:
     with one row per business.
     """
     ctx = Context(spark, folder)
-    polar = dataset.select_polar_reviews(ctx.corpus())
+    polar = dataset.select_polar_reviews(ctx.corpus("business_id", "rating"))
     stems = corpus.analyse_stems(polar.select("business_id", "rating", "message"), ctx.text)
     exploded = explode_elements(stems, "stems", "term", ["business_id", (F.col("rating") > 3).alias("_pos")])
     per_business = exploded.groupBy("business_id", "term").agg(

@@ -43,7 +43,7 @@ def _share(pos: str = "positives", neg: str = "negatives"):
 
 
 def business_polarity_summary(spark: SparkSession, folder: str) -> DataFrame:
-    reviews = corpus.dedupe_reviews(Context(spark, folder).tables.review_archive)
+    reviews = corpus.dedupe_reviews(Context(spark, folder).tables.review_archive, columns=["business_id", "rating"])
     agg = reviews.groupBy("business_id").agg(*_polarity_counts())
     return agg.select(
         "business_id", "reviews", "rated",
@@ -59,7 +59,8 @@ def category_polarity_summary(spark: SparkSession, folder: str) -> DataFrame:
     larger than the rest costs one row in the join with the business table.
     """
     ctx = Context(spark, folder)
-    per_business = corpus.dedupe_reviews(ctx.tables.review_archive).groupBy("business_id").agg(
+    reviews = corpus.dedupe_reviews(ctx.tables.review_archive, columns=["business_id", "rating"])
+    per_business = reviews.groupBy("business_id").agg(
         *_polarity_counts()
     )
     categories = dataset.business_categories(ctx.tables.business_dump)
@@ -76,7 +77,7 @@ def category_polarity_summary(spark: SparkSession, folder: str) -> DataFrame:
 def top_terms_per_business(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent stems of each business, ties by term."""
     ctx = Context(spark, folder)
-    stems = corpus.analyse_stems(ctx.corpus().select("business_id", "message"), ctx.text)
+    stems = corpus.analyse_stems(ctx.corpus("business_id").select("business_id", "message"), ctx.text)
     counts = explode_elements(stems, "stems", "term", ["business_id"]).groupBy("business_id", "term").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
@@ -87,7 +88,7 @@ def top_terms_per_business(spark: SparkSession, folder: str, k: int = 10) -> Dat
 
 def emoticon_rating_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
-    per_review = features.emoticon_features(ctx.corpus().select("rating", "message"), ctx.emoticon_sets)
+    per_review = features.emoticon_features(ctx.corpus("rating").select("rating", "message"), ctx.emoticon_sets)
     return per_review.groupBy("rating").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_if(F.col("pos_emoticons") > 0).alias("reviews_pos"),
@@ -99,7 +100,9 @@ def emoticon_rating_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 
 def comment_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel: comments, late (> 1 h), early (negative lag) and the largest lag."""
-    comments = corpus.dedupe_reviews(Context(spark, folder).tables.comment_stream, key="comment_id")
+    comments = corpus.dedupe_reviews(
+        Context(spark, folder).tables.comment_stream, key="comment_id", columns=["channel", "sent_at", "received_at"]
+    )
     lag = (F.unix_micros("received_at") - F.unix_micros("sent_at")).cast("double") / 1e6
     return comments.select(F.coalesce("channel", F.lit("unknown")).alias("channel"), lag.alias("lag")).groupBy(
         "channel"
@@ -118,7 +121,7 @@ def approx_distinct_stems(spark: SparkSession, folder: str) -> DataFrame:
     both the exact count (rows at position 0 or empty) and the sketch.
     """
     ctx = Context(spark, folder)
-    stems = corpus.analyse_stems(ctx.corpus().select("rating", "message"), ctx.text)
+    stems = corpus.analyse_stems(ctx.corpus("rating").select("rating", "message"), ctx.text)
     exploded = stems.select("rating", F.posexplode_outer("stems").alias("pos", "stem"))
     return exploded.groupBy("rating").agg(
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("reviews"),
@@ -136,7 +139,7 @@ def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
     cut so that no term at or above it is missed.
     """
     ctx = Context(spark, folder)
-    terms = explode_elements(ctx.analysed_corpus(), "terms", "term")
+    terms = explode_elements(ctx.analysed_corpus().select("terms"), "terms", "term")
     sketch = terms.agg(
         F.count(F.lit(1)).alias("n"),
         F.expr(f"approx_top_k(term, {FREQUENT_TOP_K}, {FREQUENT_ITEMS_TRACKED})").alias("top"),
@@ -150,7 +153,7 @@ def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_message_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per rating: review count and approximate p50, p90, p99 of the token count."""
-    reviews = Context(spark, folder).corpus().select("rating", F.size(text.tokenize("message")).alias("n"))
+    reviews = Context(spark, folder).corpus("rating").select("rating", F.size(text.tokenize("message")).alias("n"))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = reviews.groupBy("rating").agg(F.count(F.lit(1)).alias("reviews"), q.alias("q"))
     return agg.select(
@@ -211,7 +214,7 @@ def user_polarity_summary(spark: SparkSession, folder: str) -> DataFrame:
     Heavy reviewers are absorbed by map-side partial aggregation: each task
     sends one partial row per reviewer it saw.
     """
-    reviews = corpus.dedupe_reviews(Context(spark, folder).tables.review_archive)
+    reviews = corpus.dedupe_reviews(Context(spark, folder).tables.review_archive, columns=["user_id", "rating"])
     agg = reviews.groupBy("user_id").agg(*_polarity_counts())
     return agg.select(
         "user_id", "reviews", "rated",
