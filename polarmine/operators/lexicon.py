@@ -144,12 +144,18 @@ def lexicon_features(
 ) -> DataFrame:
     """``df`` without ``stems_col``, plus the eight statistics against ``lexicon``.
 
-    Every row is kept.  Only the stem count of each document travels to the
-    join with the grouped hits, not the stems themselves.
+    Every row is kept, and the stems are read in a single pass: each stem
+    occurrence (or one empty row for a document without stems) is looked up
+    with a left join, and one aggregation per document rebuilds the hit list
+    in position order together with the document's other columns.
     """
-    grouped = hit_list(match_lexicon(df, id_col, lexicon, stems_col), id_col)
-    base = df.withColumn("_n", F.size(stems_col)).drop(stems_col)
-    joined = base.join(grouped, id_col, "left")
-    return joined.select(
-        *[c for c in df.columns if c != stems_col], *stats_from_hits(F.col("hits"), F.col("_n"), prefix)
+    keep = [c for c in df.columns if c not in (id_col, stems_col)]
+    rows = df.select(id_col, *keep, F.size(stems_col).alias("_n"), F.posexplode_outer(stems_col).alias("pos", "term"))
+    looked_up = rows.join(lexicon.select("term", "score"), "term", "left")
+    hit = F.when(F.col("score").isNotNull(), F.struct(F.col("pos").cast("int").alias("pos"), "score"))
+    grouped = looked_up.groupBy(id_col).agg(
+        *[F.first(c).alias(c) for c in keep],
+        F.first("_n").alias("_n"),
+        F.array_sort(F.collect_list(hit)).alias("hits"),
     )
+    return grouped.select(id_col, *keep, *stats_from_hits(F.col("hits"), F.col("_n"), prefix))

@@ -57,10 +57,14 @@ class Context:
             self.tables.foreign_lexicon_lines, self.tables.translation_lines, self.text.rules, self.text.vowels
         )
 
-    @cached_property
+    @property
     def translated_terms(self) -> DataFrame:
-        """Translated lexicon reduced to the lowest score per term."""
-        return resources.lowest_score_per_term(self.translated_lexicon)
+        """Translated lexicon reduced to the lowest score per term.
+
+        Its size is bounded by the foreign lexicon, so it is cached once per
+        session and folder and shared by every job that looks stems up in it.
+        """
+        return self._memo("translated_terms", lambda: resources.lowest_score_per_term(self.translated_lexicon).cache())
 
     # corpora ---------------------------------------------------------------
     def corpus(self, *columns: str) -> DataFrame:
