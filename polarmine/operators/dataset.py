@@ -60,15 +60,25 @@ def quarantined_reviews(businesses: DataFrame) -> DataFrame:
     )
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """SHA-256 of a row's JSON form: equal rows, and only equal rows, share it."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
 def flatten_reviews(businesses: DataFrame, joiner: str = "") -> DataFrame:
     """One cleaned review per row from distinct business rows.
 
     ``review_pos`` is the position in the business's array; reviews with an
-    unreadable rating are left out (see ``quarantined_reviews``).
+    unreadable rating are left out (see ``quarantined_reviews``).  Repeated
+    business rows are removed after exploding: each review carries its
+    row's fingerprint, so identical rows give identical review rows and
+    ``distinct`` drops them, while a business far larger than the rest is
+    spread over many tasks instead of moving through a shuffle as one row.
     """
-    exploded = businesses.distinct().select(
-        "business_id", F.posexplode("reviews").alias("review_pos", "r")
-    )
+    tagged = businesses.select("business_id", row_fingerprint(businesses).alias("_row"), "reviews")
+    exploded = tagged.select(
+        "business_id", "_row", F.posexplode("reviews").alias("review_pos", "r")
+    ).distinct()
     typed = exploded.select(
         "business_id",
         F.col("review_pos").cast("int"),
@@ -80,8 +90,15 @@ def flatten_reviews(businesses: DataFrame, joiner: str = "") -> DataFrame:
 
 
 def business_table(businesses: DataFrame) -> DataFrame:
-    """Directory rows: trimmed name and category, cities joined by spaces."""
-    return businesses.distinct().select(
+    """Directory rows: trimmed name and category, cities joined by spaces.
+
+    One row per distinct business row; the reviews only enter through the
+    row fingerprint, so the shuffle that removes repeats moves small rows.
+    """
+    small = businesses.select(
+        "business_id", "name", "category", "cities", row_fingerprint(businesses).alias("_row")
+    ).distinct()
+    return small.select(
         "business_id",
         text.trim_space("name").alias("name"),
         text.trim_space("category").alias("category"),

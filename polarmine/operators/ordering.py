@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from polarmine.session import ensure_checkpoint_dir
+
 
 def dense_index(df: DataFrame, order: list[Column], out: str, start: int = 0) -> DataFrame:
     """Add ``out``: ``start`` for the first row of ``order``, then +1 per row."""
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     numbered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()

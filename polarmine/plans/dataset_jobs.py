@@ -28,7 +28,7 @@ def flatten_dump_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """One cleaned review per row, written as ``user_id~rating~business_id~message`` files."""
     dump = Context(spark, folder).tables.business_dump
     out = new_run_dir(spark, "flatten_dump_reviews")
-    dataset.quarantined_reviews(dump.distinct()).write.parquet(f"{out}/quarantine")
+    dataset.quarantined_reviews(dump).distinct().write.parquet(f"{out}/quarantine")
     flat = dataset.flatten_reviews(dump)
     flat.write.parquet(f"{out}/flat")
     written = spark.read.parquet(f"{out}/flat")
