@@ -123,27 +123,25 @@ def validation_scores(trained: Trained) -> DataFrame:
 def report(trained: Trained) -> DataFrame:
     """The metrics row: set sizes per label, model width and negative-class scores.
 
-    One aggregation over the scored features computes every count.
+    Set sizes come from one aggregation over the stored features; only the
+    validation rows are scored, and their metrics join the row as a single
+    struct-valued scalar subquery.
     """
-    scored = model.predict_polarity(with_margins(trained.features, trained.bundle.weights), trained.bundle.threshold)
-    valid = F.col("split") == "validation"
+    feats = trained.features
     negative = F.col("label") == 0.0
-    predicted_negative = F.col("prediction") == 0.0
-    counts = scored.agg(
+    sizes = feats.agg(
         *[
             F.count_if((F.col("split") == s) & cond).alias(f"{prefix}_{name}")
             for s, prefix in (("training", "train"), ("validation", "test"))
             for name, cond in (("rows", F.lit(True)), ("negatives", negative), ("positives", ~negative))
-        ],
-        F.count_if(valid & predicted_negative).alias("_p"),
-        F.count_if(valid & negative).alias("_a"),
-        F.count_if(valid & predicted_negative & negative).alias("_c"),
+        ]
     )
+    scores = metrics.evaluate(validation_scores(trained)).select(F.struct("precision", "recall", "f1")).scalar()
     width = F.lit(trained.bundle.vocabulary_size).cast("bigint")
-    return counts.select(
+    return sizes.select(
         "train_rows", "train_negatives", "train_positives", "test_rows", "test_negatives", "test_positives",
         width.alias("vocabulary_size"), (width + features.DENSE_WIDTH).alias("feature_count"),
-        *metrics.prf(F.col("_c"), F.col("_p"), F.col("_a")),
+        scores["precision"].alias("precision"), scores["recall"].alias("recall"), scores["f1"].alias("f1"),
     )
 
 
