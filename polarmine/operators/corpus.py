@@ -115,3 +115,24 @@ def stem_by_dictionary(
     return df.select(id_col).join(stemmed, id_col, "left").select(
         id_col, F.coalesce(F.transform("p", lambda s: s["stem"]), text.empty_strings()).alias("stems")
     )
+
+
+def remove_stop_words_by_join(df: DataFrame, id_col: str, words_col: str, stop_words: DataFrame) -> DataFrame:
+    """Drop stop words through an anti join instead of an inlined set.
+
+    For stop lists too large to inline.  Word occurrences are exploded with
+    their positions, stop words (lower-cased, so the test ignores case) are
+    removed with a left anti join, and the survivors are regrouped per row
+    in position order.  Returns ``id_col`` and ``filtered``; rows that lose
+    every word get an empty array.
+    """
+    occurrences = explode_elements(df, words_col, "word", [id_col], pos="pos")
+    listed = stop_words.where(F.col("word").isNotNull() & (F.col("word") != "")).select(
+        F.lower("word").alias("word")
+    ).distinct()
+    kept = occurrences.join(listed, "word", "left_anti").groupBy(id_col).agg(
+        F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("p")
+    )
+    return df.select(id_col).join(kept, id_col, "left").select(
+        id_col, F.coalesce(F.transform("p", lambda s: s["word"]), text.empty_strings()).alias("filtered")
+    )

@@ -159,6 +159,7 @@ def _bounded_rows(df: DataFrame, limit: int, what: str) -> list:
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(
-            f"{what}: more than {limit} entries; use the join-based operators for resources this large"
+            f"{what}: more than {limit} entries; use the join-based operators for resources this large "
+            "(corpus.remove_stop_words_by_join, corpus.stem_by_dictionary)"
         )
     return rows

@@ -144,3 +144,15 @@ def test_emoticons(spark, raw, matches, pos, neg):
 def test_split_value_matches_known_hash(spark):
     value = one(spark, 7, text.split_value(42, "v"), "v bigint")
     assert value == 1409445407 / 2**32
+
+
+def test_join_based_stop_word_removal_agrees_with_inline(spark):
+    stop_rows = [("НЕ",), ("е ",), ("",), ("и",)]
+    stops = spark.createDataFrame(stop_rows, "word string")
+    docs = spark.createDataFrame(
+        [(1, ["не", "е", "добре", "не", "и", "добре"]), (2, ["и"]), (3, [])], "id int, words array<string>"
+    )
+    inline = text.normalise_stop_words(r[0] for r in stop_rows)
+    want = {r["id"]: r["f"] for r in docs.select("id", text.remove_stop_words("words", inline).alias("f")).collect()}
+    got = {r["id"]: r["filtered"] for r in corpus.remove_stop_words_by_join(docs, "id", "words", stops).collect()}
+    assert got == want == {1: ["е", "добре", "добре"], 2: [], 3: []}
