@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polarmine.sources.lines import number_lines
+
 TILDE_OPTIONS = {
     "sep": "~",
     "quote": '"',
@@ -62,8 +64,34 @@ def write_lexicon(ranked: DataFrame, path: str, columns: Sequence[str], order: s
     ranked.orderBy(order).select(lexicon_line(columns).alias("value")).write.mode("errorifexists").text(path)
 
 
-def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
-    """Lexicon text files as ``line_no, line`` (0-based order of the lines)."""
-    from polarmine.sources.lines import number_lines
+def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
+    """A ``term<TAB>score`` lexicon file as ``term, score, line_no``; the last line of a term wins."""
+    from polarmine.operators.resources import load_emoticon_lexicon
+
+    return load_emoticon_lexicon(number_lines(spark, path))
+
+
+def read_source_lexicon(spark: SparkSession, path: str) -> DataFrame:
+    """A four-field foreign lexicon file, one row per line in file order."""
+    from polarmine.operators.resources import load_foreign_lexicon
+
+    return load_foreign_lexicon(number_lines(spark, path))
+
+
+def read_stem_rules(spark: SparkSession, path: str, min_count: int = 2) -> DataFrame:
+    """A stemming-rule file; malformed lines are skipped and the last line of a suffix wins."""
+    from polarmine.operators.resources import load_stem_rules
+
+    return load_stem_rules(number_lines(spark, path), min_count)
+
+
+def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
+    """A stop-word file, one word per line, as distinct non-empty ``word`` values."""
+    from polarmine.operators.resources import load_stop_words
+
+    return load_stop_words(spark.read.text(path).select(F.col("value").alias("word")))
+
 
+def read_translations(spark: SparkSession, path: str) -> DataFrame:
+    """Translation lines as ``line_no, line``, aligned with the lexicon by line number."""
     return number_lines(spark, path)

@@ -1,6 +1,7 @@
 """Readers and writers: the XML export, tilde files and lexicon lines."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from polarmine.operators import dataset
@@ -64,3 +65,26 @@ def test_lexicon_lines_round_trip_in_rank_order(spark, tmp_path):
     delimited.write_lexicon(ranked, out, ["term", "score"])
     lines = number_lines(spark, out).orderBy("line_no").collect()
     assert [r["line"] for r in lines] == [f"t{i}\t{float(-i)}" for i in range(50)]
+
+
+def test_resource_files_read_back(spark, tmp_path):
+    from polarmine.operators import resources
+
+    folder = tmp_path / "res"
+    folder.mkdir()
+    (folder / "stop.txt").write_text("и\nНЕ\n\nи\n")
+    (folder / "rules.txt").write_text("ите ==> и 5\nен ==> е 3\nен ==> н 4\nnot a rule\n")
+    (folder / "foreign.txt").write_text("a\t2.0\t1\t2\nb\t1.0\t3\t4\nc\t-1.0\t5\t6\nd\t-3.0\t7\t8\n")
+    (folder / "translations.txt").write_text("Книгите\n \nкнигите\n")
+    stops = sorted(r["word"] for r in delimited.read_stop_words(spark, str(folder / "stop.txt")).collect())
+    assert stops == ["НЕ", "и"]
+    rules = {r["suffix"]: r["replacement"] for r in delimited.read_stem_rules(spark, str(folder / "rules.txt")).collect()}
+    assert rules == {"ите": "и", "ен": "н"}
+    translated = resources.translate_lexicon(
+        number_lines(spark, str(folder / "foreign.txt")), delimited.read_translations(spark, str(folder / "translations.txt")), rules
+    )
+    ranked = translated.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("score"), "line_no")))
+    out = str(tmp_path / "translated")
+    delimited.write_lexicon(ranked, out, ["term", "score", "extra1", "extra2"])
+    back = {r["term"]: r["score"] for r in delimited.read_lexicon(spark, out).collect()}
+    assert back == {"книги": -1.0}
