@@ -152,6 +152,15 @@ def stratified_split(
     return df.withColumn("split", split).where(F.col("split").isNotNull())
 
 
+def merge_strata(*parts: DataFrame) -> DataFrame:
+    """Bag union of per-stratum parts (for example the negative and positive
+    training parts); rows are matched by column name and duplicates stay."""
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return merged
+
+
 def quarantine_flat_reviews(df: DataFrame) -> DataFrame:
     """Rows the flat review reader would skip, with the first failing check.
 

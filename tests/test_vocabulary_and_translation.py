@@ -73,3 +73,16 @@ def test_number_lines_follows_file_order_across_splits(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == expected
     assert sorted(nos) == list(range(len(expected)))
+
+
+def test_split_is_repeatable_and_merges_by_bag_union(spark):
+    from polarmine.operators import dataset
+
+    rows = [(i, 5 if i % 3 else 1, "m") for i in range(1, 400)]
+    df = dataset.select_polar_reviews(spark.createDataFrame(rows, "review_id bigint, rating int, message string"))
+    one = {r["review_id"]: r["split"] for r in dataset.stratified_split(df).collect()}
+    other = {r["review_id"]: r["split"] for r in dataset.stratified_split(df.repartition(7)).collect()}
+    assert one == other
+    parts = [dataset.stratified_split(df).where(f"stratum = '{s}' AND split = 'training'") for s in ("negative", "positive")]
+    merged = dataset.merge_strata(*parts, parts[0])
+    assert merged.count() == sum(p.count() for p in parts) + parts[0].count()
