@@ -2,7 +2,8 @@
 
 Counting explodes stems and aggregates with map-side partial aggregation,
 so only one partial count per stem and partition crosses the network.
-Class totals enter the scores as scalar subqueries, not as a cross join.
+Class totals enter the scores as literals read from the stored counts, not
+through a cross join.
 Lookups are equi-joins with the lexicon; Spark's adaptive execution turns
 them into broadcast joins when the lexicon is small and keeps shuffle joins
 when it is not.
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from polarmine.functions.arrays import explode_elements
 from polarmine.operators.ordering import dense_index
+from polarmine.session import ensure_checkpoint_dir
 
 STAT_NAMES = (
     "pos_count",
@@ -69,14 +71,28 @@ def pmi_score(p: Column, n: Column, P: Column, N: Column) -> Column:
 
 
 def pmi_lexicon(counts: DataFrame) -> DataFrame:
-    """Score each counted stem; totals are taken over the counted stems only."""
-    P = counts.select(F.sum("pos_count")).scalar()
-    N = counts.select(F.sum("neg_count")).scalar()
-    return counts.withColumn("score", pmi_score(F.col("pos_count"), F.col("neg_count"), P, N))
+    """Score each counted stem; totals are taken over the counted stems only.
+
+    The counts are materialised once (a reliable checkpoint under the shared
+    work folder), so the corpus is scanned and analysed a single time; the
+    two class totals then come from a one-row aggregate of the stored counts
+    and enter the scores as literals.
+    """
+    ensure_checkpoint_dir(counts.sparkSession)
+    stored = counts.checkpoint(eager=True)
+    totals = stored.agg(F.sum("pos_count"), F.sum("neg_count")).first()
+    P, N = (F.lit(int(v or 0)) for v in totals)
+    return stored.withColumn("score", pmi_score(F.col("pos_count"), F.col("neg_count"), P, N))
 
 
 def grouped_pmi_lexicons(counts: DataFrame, group: str) -> DataFrame:
-    """PMI lexicons per ``group`` value, each with its own class totals."""
+    """PMI lexicons per ``group`` value, each with its own class totals.
+
+    The counts are materialised once and joined with their per-group totals
+    (one row per group).
+    """
+    ensure_checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     totals = counts.groupBy(group).agg(F.sum("pos_count").alias("_P"), F.sum("neg_count").alias("_N"))
     return counts.join(totals, group).select(
         group,
