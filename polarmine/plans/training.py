@@ -71,18 +71,46 @@ def training_inputs(ctx: Context) -> tuple[DataFrame, DataFrame, DataFrame]:
     return analysed, domain, vocab
 
 
+@dataclass
+class Prepared:
+    """Stored inputs of training: domain lexicon, vocabulary and the feature table."""
+
+    domain: DataFrame
+    vocabulary: DataFrame
+    features: DataFrame
+    vocabulary_size: int
+
+
+_PREPARED: dict[tuple, Prepared] = {}
+
+
+def prepared(ctx: Context) -> Prepared:
+    """Analyse, induce the lexicon and vocabulary, assemble and store the features.
+
+    Done once per session and folder; training and the feature-matrix job
+    read the same stored tables.
+    """
+    key = (ctx.spark.sparkContext.applicationId, ctx.folder, ctx.seed)
+    if key not in _PREPARED:
+        spark = ctx.spark
+        ensure_checkpoint_dir(spark)
+        run_dir = new_run_dir(spark, "training_features")
+        analysed, domain, vocab = training_inputs(ctx)
+        domain.write.parquet(f"{run_dir}/domain_lexicon")
+        vocab.write.parquet(f"{run_dir}/vocabulary")
+        domain = spark.read.parquet(f"{run_dir}/domain_lexicon")
+        vocab = spark.read.parquet(f"{run_dir}/vocabulary")
+        assemble(ctx, analysed, domain, vocab).write.parquet(f"{run_dir}/features")
+        feats = spark.read.parquet(f"{run_dir}/features")
+        _PREPARED[key] = Prepared(domain, vocab, feats, vocab.count())
+    return _PREPARED[key]
+
+
 def fit(ctx: Context, solver: str = "lbfgs", max_iter: int = 100) -> Trained:
     spark = ctx.spark
-    ensure_checkpoint_dir(spark)
     run_dir = new_run_dir(spark, "train_polarity_model")
-    analysed, domain, vocab = training_inputs(ctx)
-    domain.write.parquet(f"{run_dir}/domain_lexicon")
-    vocab.write.parquet(f"{run_dir}/vocabulary")
-    domain = spark.read.parquet(f"{run_dir}/domain_lexicon")
-    vocab = spark.read.parquet(f"{run_dir}/vocabulary")
-    assemble(ctx, analysed, domain, vocab).write.parquet(f"{run_dir}/features")
-    feats = spark.read.parquet(f"{run_dir}/features")
-    size = vocab.count()
+    inputs = prepared(ctx)
+    domain, vocab, feats, size = inputs.domain, inputs.vocabulary, inputs.features, inputs.vocabulary_size
     train_vectors = features.with_vectors(feats.where("split = 'training'"), size)
     weights = model.train_svm(train_vectors, solver=solver, max_iter=max_iter)
     bundle = Bundle(
