@@ -88,3 +88,17 @@ def test_resource_files_read_back(spark, tmp_path):
     delimited.write_lexicon(ranked, out, ["term", "score", "extra1", "extra2"])
     back = {r["term"]: r["score"] for r in delimited.read_lexicon(spark, out).collect()}
     assert back == {"книги": -1.0}
+
+
+def test_flattened_export_round_trips_through_tilde_files(spark, sf001, tmp_path):
+    from polarmine.sources.tables import read_table
+
+    flat = dataset.flatten_reviews(read_table(spark, sf001, "business_dump"))
+    out = str(tmp_path / "flat")
+    delimited.write_delimited(flat, out, ["user_id", "rating", "business_id", "message"])
+    back = delimited.read_reviews(spark, out)
+    # The reader skips reviews whose message is empty, as a flat review needs one.
+    want = sorted(tuple(r) for r in flat.where("message != ''").select("user_id", "rating", "business_id", "message").collect())
+    got = sorted(tuple(r) for r in back.collect())
+    assert got == want
+    assert any("~" in r[3] or '"' in r[3] for r in want)
