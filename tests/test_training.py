@@ -35,3 +35,33 @@ def test_scores_do_not_depend_on_other_rows_and_survive_reload(spark, sf0001):
     some = comments.where(F.col("comment_id") % 3 == 0)
     alone = {r["comment_id"]: r["margin"] for r in classify(some, Bundle.load(spark, trained.bundle_path), "comment_id").collect()}
     assert alone and all(everything[k] == v for k, v in alone.items())
+
+
+def test_fixed_weight_margins_match_a_hand_computation(spark):
+    # Comments, lexicons and vocabulary made up for the test.
+    weight = {i: (i % 9 - 4) / 8 for i in range(18 + 3)}
+    bundle = Bundle(
+        vocabulary=spark.createDataFrame([("добре", 5, 0), ("книги", 4, 1), ("добре книги", 3, 2)], "term string, freq bigint, term_id int"),
+        domain_lexicon=spark.createDataFrame([("добре", 1.5), ("лошо", -2.0)], "term string, score double"),
+        translated_lexicon=spark.createDataFrame([("книги", -0.5)], "term string, score double"),
+        emoticons=spark.createDataFrame([(":)", 1.0, 0), (":(", -1.0, 1)], "term string, score double, line_no bigint"),
+        stop_words=spark.createDataFrame([("и",)], "word string"),
+        stem_rules=spark.createDataFrame([("ите", "и", 5, 0)], "suffix string, replacement string, count bigint, line_no bigint"),
+        weights=spark.createDataFrame(sorted(weight.items()), "feature_id int, weight double"),
+        vocabulary_size=3,
+    )
+    docs = spark.createDataFrame(
+        [(1, "Добре и книгите :)"), (2, None), (3, ""), (4, "лошо :( :(")], "comment_id bigint, message string"
+    )
+    got = {r["comment_id"]: (r["margin"], r["verdict"]) for r in classify(docs, bundle, "comment_id").collect()}
+
+    def margin(dense: dict[int, float], term_ids: list[int]) -> float:
+        return sum(weight[i] * v for i, v in dense.items()) + sum(weight[18 + t] for t in term_ids)
+
+    # comment 1: stems [добре, книги]; domain hit 1.5 at 0; translated hit -0.5 at 1 (the last stem)
+    first = margin({0: 1, 2: 1, 5: 1.5, 7: 1.5, 8: 1.5, 9: 1.5, 11: 1, 12: -0.5, 14: -0.5, 15: -0.5, 16: -0.5}, [0, 1, 2])
+    # comment 4: stem [лошо] is the last stem and a domain hit of -2; two negative emoticons
+    fourth = margin({1: 2, 3: 1, 4: -2.0, 6: -2.0, 7: -2.0, 8: -2.0}, [])
+    assert got[1][0] == first and got[4][0] == fourth
+    assert got[2] == (0.0, "negative") and got[3] == (0.0, "negative")
+    assert all(v == ("positive" if m > 0.5 else "negative") for m, v in got.values())
