@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polarmine.llm.tables import map_batches, tokenizer_file, written
-from polarmine.llm.word_cache import WordIds
+from polarmine.llm.word_cache import LowerCaseWords
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
@@ -33,13 +33,11 @@ PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 
 @lru_cache(maxsize=1)
-def load(path: str) -> WordIds:
+def load(path: str) -> LowerCaseWords:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    batch = getattr(tokenizer, "encode_batch_fast", tokenizer.encode_batch)
-    return WordIds(lambda texts: [e.ids for e in batch(texts, add_special_tokens=False)])
+    return LowerCaseWords(Tokenizer.from_file(path))
 
 
 def _pieces(path: str, window: int):

@@ -75,7 +75,7 @@ def load(path: str) -> tuple[WordIds, np.ndarray]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     single = np.array([model.IsByte(i) for i in range(model.GetPieceSize())])
-    return WordIds(lambda texts: model.encode(texts, num_threads=1)), single
+    return WordIds(lambda words: [np.array(ids, np.uint32).tobytes() for ids in model.encode(words, num_threads=1)]), single
 
 
 def _measures(path: str):
@@ -87,7 +87,7 @@ def _measures(path: str):
         letters = len(text) - (len(raw) - len(raw.translate(None, WHITE)))
         symbols = len(raw) - len(raw.translate(None, SYMBOLS))
         lines = [line for line in raw.split(b"\n") if line.strip()]
-        ids = ids_of(text)
+        ids = np.frombuffer(b"".join(ids_of(text.split())), np.uint32)
         counts = np.unique(ids, return_counts=True)[1]
         entropy = float(np.log2(max(len(ids), 1)) - (counts * np.log2(counts)).sum() / max(len(ids), 1))
         return (len(words), letters, symbols, len(lines) - len(set(lines)), repeated_words(words), script_of(text),

@@ -1,46 +1,85 @@
-"""Token ids of white-space-separated words, remembered in bounded memory."""
+"""Token ids of a text's words, each encoded once and remembered in bounded memory."""
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 
-# Characters that str.split() takes for white space but the tokenizers do not.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+# Characters that Python takes for white space but tokenizers do not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class WordIds:
-    """Maps texts to token ids for tokenizers that never join text across white space.
+    """Token ids of words, for tokenizers whose tokens never reach across words.
 
-    ``encode`` turns a list of texts into their lists of ids.  Each word is
-    encoded once and remembered; frequent words survive when the memory is full.
+    ``encode`` turns a list of words into the bytes of their 32-bit ids.  Frequent
+    words survive when the memory is full; words over ``longest`` are not kept.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], size: int = 200_000, longest: int = 40):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], size: int = 300_000, longest: int = 40):
         self.encode, self.size, self.longest = encode, size, longest
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def __call__(self, words: list[str]) -> list[bytes]:
+        found = list(map(self.known.get, words))
+        if None in found:
+            gaps = [at for at, ids in enumerate(found) if ids is None]
+            new = {word: self.older.get(word) for word in {words[at] for at in gaps}}
+            missing = [word for word, ids in new.items() if ids is None]
+            new.update(zip(missing, self.encode(missing) if missing else []))
+            for at in gaps:
+                found[at] = new[words[at]]
+            if len(self.known) > self.size:
+                self.known, self.older = {}, self.known
+            self.known.update(new if max(map(len, new)) <= self.longest else
+                              {word: ids for word, ids in new.items() if len(word) <= self.longest})
+        return found
+
+
+class LowerCaseWords:
+    """Ids of a lower-casing word BPE whose words end in a marked token.
+
+    The words of a text are its runs of letters, single digits, runs of other
+    characters, and English endings like ``'s``.  Texts with a special token's
+    name or with separator characters go through the tokenizer whole.
+    """
+
+    WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+
+    def __init__(self, tokenizer, word_end: str = "</w>"):
+        self.encode_whole = getattr(tokenizer, "encode_batch_fast", tokenizer.encode_batch)
+        self.ends = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
+        self.marks = [*SEPARATORS, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]
+        self.words = WordIds(self.encode_words)
+        self.stretches = WordIds(self.encode_stretches)
+
+    def encode_text(self, text: str) -> np.ndarray:
+        return np.array(self.encode_whole([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        # Python counts characters such as a half or a superscript two as letters of a word.
+        mixed = [word for word in words if word[0].isalnum() and not word.isalpha() and not word.isdecimal()]
+        apart = {word: self.encode_text(word).tobytes() for word in mixed}
+        ids = self.encode_text(" ".join(word for word in words if word not in apart))
+        data, cuts = ids.tobytes(), [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
+        pieces = (data[a:b] for a, b in zip(cuts, cuts[1:]))
+        return [apart[word] if word in apart else next(pieces) for word in words]
+
+    def encode_stretches(self, stretches: list[str]) -> list[bytes]:
+        """Ids of texts without white space, from those of their words."""
+        split = list(map(self.WORD.findall, stretches))
+        ids = iter(self.words([word for words in split for word in words]))
+        return [b"".join(islice(ids, len(words))) for words in split]
+
     def __call__(self, text: str) -> np.ndarray:
-        if SEPARATORS.search(text):
-            return np.array(self.encode([text])[0], np.uint32)
-        words = text.split()
-        if len(self.known) > self.size:
-            self.known, self.older = {}, self.known
-        known, missing = self.known, []
-        for word in set(words).difference(known):
-            ids = self.older.get(word)
-            if ids is None:
-                missing.append(word)
-            else:
-                known[word] = ids
-        if missing:
-            for word, ids in zip(missing, self.encode(missing)):
-                known[word] = np.array(ids, np.uint32).tobytes()
-        ids = np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
-        for word in missing:
-            if len(word) > self.longest:
-                del known[word]
-        return ids
+        if any(mark in text for mark in self.marks):
+            return self.encode_text(text)
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        return np.frombuffer(b"".join(self.stretches(text.lower().split())), np.uint32)
