@@ -11,6 +11,7 @@ from polarmine.llm import (
     language_mix,
     license_scan,
     main_text,
+    near_duplicates,
     packing,
     quality_classifier,
     quality_rules,
@@ -51,6 +52,11 @@ def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read(spark, folder, "documents"))
 
 
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of linked near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"))
+
+
 def classify_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Chance that each document is good, learned from labels that are not held out."""
     docs = read(spark, folder, "documents")
