@@ -14,9 +14,10 @@ A token is a hashed shingle.  The steps:
    Groups that this connects need no further look; the others are compared
    member by member.
 
-Sets are ordered from rare to frequent tokens.  Two linked sets share at least
-``k`` of the first ``shared - needed + k`` tokens of each, so counting these few
-tokens loses no link.
+The shared tokens of a set are ordered from rare to frequent, and the first
+``shared - needed + common`` of them are compared.  What two sets share beyond the
+compared tokens is at most the rest of one of them, ``needed - common`` tokens, so
+their overlap is bounded by the compared tokens that they have in common.
 """
 
 from __future__ import annotations
@@ -149,7 +150,7 @@ def similar(n: Column, codes: Column, m: Column, others: Column) -> Column:
 
 
 def common(n: Column) -> Column:
-    """How many of the compared tokens a set of ``n`` tokens shares at least with a linked set of its size."""
+    """How many of the compared tokens a set of ``n`` tokens shares at least with any linked set."""
     return F.greatest(F.floor(n / 10), F.lit(1))
 
 
@@ -174,20 +175,21 @@ def group_sets(sets: DataFrame) -> DataFrame:
 
 
 def open_groups(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs ``x, y`` of sets in different groups with enough common rare tokens, and their number ``hits``."""
+    """Pairs ``x, y`` of sets in different groups that could be linked, and their common compared tokens ``hits``."""
     placed = prefixes.join(groups, "set_id")
     matrix = placed.select("code", F.col("grp").alias("other")).distinct()
     crossing = matrix.groupBy("code").count().where("count > 1").select("code")
-    rows = placed.join(crossing, "code")
-    # The partner may have a quarter fewer tokens, and so fewer that must be common.
-    bound = common(needed(F.col("n")))
+    rows = written(placed.join(crossing, "code"), "crossing-tokens")
     qualifying = (rows.join(matrix, "code").where("grp <> other").groupBy("set_id", "n", "other")
-                  .agg(F.count(F.lit(1)).alias("hits")).where(F.col("hits") >= bound).select("set_id", "other"))
+                  .agg(F.count(F.lit(1)).alias("hits")).where(F.col("hits") >= common(F.col("n")))
+                  .select("set_id", "other"))
     asking = rows.join(qualifying, "set_id").select("code", F.col("set_id").alias("x"), F.col("n").alias("n_x"), "other")
     members = rows.select("code", F.col("set_id").alias("y"), F.col("n").alias("n_y"), F.col("grp").alias("other"))
+    larger = F.greatest("n_x", "n_y")
+    overlap = F.ceil((F.col("n_x") + F.col("n_y")) * SIMILAR / (100 + SIMILAR))
     return (asking.join(members, ["code", "other"]).where("x < y").groupBy("x", "y", "n_x", "n_y", "other")
             .agg(F.count(F.lit(1)).alias("hits"))
-            .where(F.col("hits") >= F.least(common(F.col("n_x")), common(F.col("n_y")))))
+            .where(F.col("hits") + needed(larger) - common(larger) >= overlap))
 
 
 def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -213,10 +215,12 @@ def link_sets(sets: DataFrame) -> DataFrame:
     n, shared = F.col("n"), F.size("codes")
     prefixes = written(sets.select("set_id", "n", F.explode(F.slice(
         "codes", F.lit(1), (shared - needed(n) + common(n)).cast("int"))).alias("code")), "rare-tokens")
-    best = (open_groups(prefixes, groups).groupBy("x", "other")
-            .agg(F.max_by("y", F.struct("hits", "y")).alias("y")))
+    pairs = written(open_groups(prefixes, groups), "pairs")
+    best = pairs.groupBy("x", "other").agg(F.max_by("y", F.struct("hits", "y")).alias("y"))
     groups = regroup(groups, links(best, sets))
-    return regroup(groups, links(open_groups(prefixes, groups), sets))
+    left, right = (groups.select(F.col("set_id").alias(side), F.col("grp").alias(f"grp_{side}")) for side in "xy")
+    apart = pairs.join(left, "x").join(right, "y").where("grp_x <> grp_y")
+    return regroup(groups, links(apart, sets))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
