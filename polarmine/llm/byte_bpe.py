@@ -14,27 +14,25 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from polarmine.llm.stretches import spread
 from polarmine.llm.tables import map_batches, tokenizer_file
+from polarmine.llm.word_cache import WordIds
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # The published split pattern of the vocabulary, with white space written out.
 SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-# White space with the word after it: the split pattern never matches across the end of one.
-STRETCH = rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 
 MAX_STATES = 300_000
-MAX_STRETCHES = 200_000
-LONGEST_KEPT = 40
 
 
 class Transducer:
@@ -163,31 +161,41 @@ class Transducer:
 class ByteBpe:
     """Encodes and decodes whole texts."""
 
-    def __init__(self, ranks: dict[bytes, int], max_stretches: int = MAX_STRETCHES):
+    def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
         self.names = self.transducer.names
         self.split = regex.compile(SPLIT).findall
-        self.stretches = re.compile(STRETCH).findall
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
-        self.max_stretches = max_stretches
-
-    def encode_stretch(self, stretch: str) -> tuple[int, ...]:
-        """Encode one stretch; frequent ones are remembered, the others forgotten in turn."""
-        ids = self.older.get(stretch)
-        if ids is None:
-            ids = tuple(chain.from_iterable(self.transducer.encode(m.encode()) for m in self.split(stretch)))
-        if len(stretch) <= LONGEST_KEPT:
-            if len(self.known) >= self.max_stretches:
-                self.known, self.older = {}, self.known
-            self.known[stretch] = ids
-        return ids
+        self.words = WordIds(self.encode_words)
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        encode = self.transducer.encode
+        return [np.array(encode(word.encode()), np.uint32).tobytes() for word in words]
+
+    def encode_stretches(self, stretches: list[str]) -> list[bytes]:
+        split = list(map(self.split, stretches))
+        ids = iter(self.words([word for words in split for word in words]))
+        return [b"".join(islice(ids, len(words))) for words in split]
 
     def encode(self, text: str) -> list[int]:
-        out = []
-        for stretch in self.stretches(text):
-            out += self.known.get(stretch) or self.encode_stretch(stretch)
-        return out
+        return np.frombuffer(self.encode_stretches([text])[0], np.uint32).tolist()
+
+    def encode_batch(self, texts: pa.Array) -> Iterator[list[int]]:
+        """Encode whole texts, each distinct stretch once.
+
+        The split pattern can match across the end of a stretch only after white
+        space beyond ASCII; texts with such a stretch are encoded by themselves.
+        """
+        marked = []
+
+        def ids_of(stretches: list[str]) -> list[bytes]:
+            marked.extend(s for s in stretches if not s.isascii() and s[-1].isspace())
+            return self.encode_stretches(stretches)
+
+        for text, ids in zip(texts, spread(texts, ids_of)):
+            if marked and any(stretch in (text.as_py() or "") for stretch in marked):
+                yield self.encode(text.as_py())
+            else:
+                yield ids.tolist()
 
     def decode(self, ids: Iterable[int], block: int = 4096) -> Iterator[str]:
         """Decode a stream of ids; a character cut between blocks waits for its last byte."""
@@ -217,8 +225,7 @@ def _roundtrips(path: str):
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, id_digests, text_digests = [], [], []
-        for value in batch.column("text"):
-            ids = bpe.encode(value.as_py() or "")
+        for ids in bpe.encode_batch(batch.column("text")):
             counts.append(len(ids))
             id_digests.append(hashlib.sha256(" ".join(map(numerals.__getitem__, ids)).encode()).hexdigest())
             decoded = hashlib.sha256()
@@ -247,7 +254,7 @@ def _token_ids(path: str):
     bpe = load(path)
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = [bpe.encode(value.as_py() or "") for value in batch.column("text")]
+        ids = list(bpe.encode_batch(batch.column("text")))
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))],
                                           ["doc_id", "ids"])
 

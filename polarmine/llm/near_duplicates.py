@@ -22,6 +22,7 @@ their overlap is bounded by the compared tokens that they have in common.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -31,7 +32,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polarmine.llm.components import connected_components
-from polarmine.llm.tables import map_batches, utf8, written
+from polarmine.llm.stretches import spread
+from polarmine.llm.tables import map_batches, written
 
 SHINGLE = 5
 SIMILAR = 75  # hundredths
@@ -42,19 +44,28 @@ CODE_BITS = 60
 HASH_MASK = (1 << CODE_BITS) - 1
 
 
-def token_set(raw: bytes) -> np.ndarray:
-    """Sorted distinct hashes of the text's shingles; a shorter text is one shingle."""
-    words = raw.lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    width = min(SHINGLE, len(words))
-    count = len(words) - width + 1
+def word_hashes(stretches: list[str]) -> list[bytes]:
+    words = (stretch.encode().strip().lower() for stretch in stretches)
+    return [xxhash.xxh3_64_intdigest(word).to_bytes(8, "little") if word else b"" for word in words]
+
+
+def token_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's sorted distinct hashes of shingles; a text of fewer words is one shingle."""
+    return map(token_set, spread(texts, word_hashes, np.uint64))
+
+
+def token_set(hashes: np.ndarray) -> np.ndarray:
+    if not len(hashes):
+        return hashes
+    width = min(SHINGLE, len(hashes))
+    count = len(hashes) - width + 1
     mixed = np.full(count, width, np.uint64)
     for at in range(width):
         mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + hashes[at:at + count]
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return np.unique(mixed ^ mixed >> np.uint64(32))
+    mixed ^= mixed >> np.uint64(32)
+    mixed.sort()
+    return mixed[np.r_[True, mixed[1:] != mixed[:-1]]]
 
 
 def set_number(tokens: np.ndarray) -> int:
@@ -63,7 +74,7 @@ def set_number(tokens: np.ndarray) -> int:
 
 def _sizes():
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = map(token_set, utf8(batch.column("text")))
+        sets = token_sets(batch.column("text"))
         rows = [(len(tokens), set_number(tokens) if len(tokens) else None) for tokens in sets]
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in zip(*rows))],
                                           ["doc_id", "n_shingles", "set_id"])
@@ -77,7 +88,7 @@ def _blocks(bits: int):
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = {}
-        for tokens in map(token_set, utf8(batch.column("text"))):
+        for tokens in token_sets(batch.column("text")):
             if len(tokens):
                 sets[set_number(tokens)] = tokens
         tokens = np.concatenate([*sets.values(), np.zeros(0, np.uint64)])

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from polarmine.llm.stretches import spread
 from polarmine.llm.tables import map_batches, tokenizer_file, written
 from polarmine.llm.word_cache import LowerCaseWords
 
@@ -46,8 +47,8 @@ def _pieces(path: str, window: int):
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         columns: list[list] = [[] for _ in range(6)]
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = np.append(ids_of(text.as_py() or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), spread(batch.column("text"), ids_of)):
+            ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4", copy=False)
             for start in range(0, len(ids), window):
                 piece = ids[start:start + window]
                 row = (doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), seen[len(piece)])

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from polarmine.llm.stretches import spread
 from polarmine.llm.tables import map_batches, tokenizer_file, written
 from polarmine.llm.word_cache import WordIds
 
@@ -81,13 +82,12 @@ def load(path: str) -> tuple[WordIds, np.ndarray]:
 def _measures(path: str):
     ids_of, single = load(path)
 
-    def measure(text: str) -> tuple:
+    def measure(text: str, ids: np.ndarray) -> tuple:
         raw = text.encode()
         words = raw.split()
         letters = len(text) - (len(raw) - len(raw.translate(None, WHITE)))
         symbols = len(raw) - len(raw.translate(None, SYMBOLS))
         lines = [line for line in raw.split(b"\n") if line.strip()]
-        ids = np.frombuffer(b"".join(ids_of(text.split())), np.uint32)
         counts = np.unique(ids, return_counts=True)[1]
         entropy = float(np.log2(max(len(ids), 1)) - (counts * np.log2(counts)).sum() / max(len(ids), 1))
         return (len(words), letters, symbols, len(lines) - len(set(lines)), repeated_words(words), script_of(text),
@@ -95,7 +95,8 @@ def _measures(path: str):
                 entropy / np.log2(len(ids)) if len(ids) > 1 else 0.0)
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [measure(value.as_py() or "") for value in batch.column("text")]
+        texts = batch.column("text")
+        rows = [measure(value.as_py() or "", ids) for value, ids in zip(texts, spread(texts, ids_of))]
         kinds = [pa.int64()] * 5 + [pa.string()] + [pa.float64()] * 3
         columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
         return pa.RecordBatch.from_arrays(

@@ -9,10 +9,6 @@ from itertools import islice
 
 import numpy as np
 
-# Characters that Python takes for white space but tokenizers do not.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
-
-
 class WordIds:
     """Token ids of words, for tokenizers whose tokens never reach across words.
 
@@ -20,7 +16,7 @@ class WordIds:
     words survive when the memory is full; words over ``longest`` are not kept.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], size: int = 300_000, longest: int = 40):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], size: int = 400_000, longest: int = 40):
         self.encode, self.size, self.longest = encode, size, longest
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -42,11 +38,10 @@ class WordIds:
 
 
 class LowerCaseWords:
-    """Ids of a lower-casing word BPE whose words end in a marked token.
+    """Ids of stretches of text for a lower-casing word BPE whose words end in a marked token.
 
-    The words of a text are its runs of letters, single digits, runs of other
-    characters, and English endings like ``'s``.  Texts with a special token's
-    name or with separator characters go through the tokenizer whole.
+    The words of a stretch are its runs of letters, single digits, runs of other
+    characters, and English endings like ``'s``.
     """
 
     WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
@@ -55,9 +50,9 @@ class LowerCaseWords:
         self.encode_whole = getattr(tokenizer, "encode_batch_fast", tokenizer.encode_batch)
         self.ends = np.zeros(tokenizer.get_vocab_size(), bool)
         self.ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
-        self.marks = [*SEPARATORS, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]
+        # Names of special tokens, and separators that Python takes for white space but the tokenizer does not.
+        self.marks = [*"\x1c\x1d\x1e\x1f", *(t.content for t in tokenizer.get_added_tokens_decoder().values())]
         self.words = WordIds(self.encode_words)
-        self.stretches = WordIds(self.encode_stretches)
 
     def encode_text(self, text: str) -> np.ndarray:
         return np.array(self.encode_whole([text], add_special_tokens=False)[0].ids, np.uint32)
@@ -71,15 +66,17 @@ class LowerCaseWords:
         pieces = (data[a:b] for a, b in zip(cuts, cuts[1:]))
         return [apart[word] if word in apart else next(pieces) for word in words]
 
-    def encode_stretches(self, stretches: list[str]) -> list[bytes]:
-        """Ids of texts without white space, from those of their words."""
-        split = list(map(self.WORD.findall, stretches))
+    def __call__(self, stretches: list[str]) -> list[bytes]:
+        joined = "".join(stretches)
+        odd = {}
+        if any(mark in joined for mark in self.marks):
+            odd = {s: self.encode_text(s).tobytes() for s in stretches if any(mark in s for mark in self.marks)}
+        split = [() if s in odd else self.WORD.findall(self.plain(s)) for s in stretches]
         ids = iter(self.words([word for words in split for word in words]))
-        return [b"".join(islice(ids, len(words))) for words in split]
-
-    def __call__(self, text: str) -> np.ndarray:
-        if any(mark in text for mark in self.marks):
-            return self.encode_text(text)
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return np.frombuffer(b"".join(self.stretches(text.lower().split())), np.uint32)
+        return [odd[s] if s in odd else b"".join(islice(ids, len(words))) for s, words in zip(stretches, split)]
+
+    @staticmethod
+    def plain(stretch: str) -> str:
+        if stretch.isascii():
+            return stretch.lower()
+        return unicodedata.normalize("NFC", stretch).replace("Σ", "σ").lower()
