@@ -5,8 +5,7 @@ A token is a hashed shingle.  The steps:
 1. Documents with the same token set are one set from here on.
 2. Tokens are exchanged once to find those that two or more sets share.  A set
    with too few shared tokens to reach the similarity with any other is done.
-3. Similar sets are partitioned into groups: those with the same smallest token
-   that are linked with the first set of this token.
+3. Similar sets are partitioned into groups: those linked with the same centre.
 4. The matrix holds which tokens occur in which group.  The tokens that a set has
    in a group, looked up for its rarest tokens, bound its overlap with every
    member.  Only groups that reach the bound are opened.
@@ -41,6 +40,7 @@ BUCKET_TOKENS = 3_000_000
 LEAST_BITS, MOST_BITS = 6, 20
 # A token's code is its frequency class above CODE_BITS bits of its hash.
 CODE_BITS = 60
+CENTRE_TOKENS = 8
 HASH_MASK = (1 << CODE_BITS) - 1
 
 
@@ -176,13 +176,21 @@ def candidate_sets(docs: DataFrame, total: int) -> DataFrame:
 
 
 def group_sets(sets: DataFrame) -> DataFrame:
-    """``set_id, grp``: the first set with the same smallest token if both are linked, else the set itself."""
-    smallest = F.array_min(F.transform("codes", lambda code: code.bitwiseAND(F.lit(HASH_MASK))))
-    keyed = sets.withColumn("key", smallest)
-    first = keyed.groupBy("key").agg(F.min(F.struct("set_id", "n", "codes")).alias("first"))
-    linked = similar(F.col("n"), F.col("codes"), F.col("first.n"), F.col("first.codes"))
-    return keyed.join(first, "key").select("set_id", F.when(linked, F.col("first.set_id")).otherwise(F.col("set_id"))
-                                           .alias("grp"))
+    """``set_id, grp``: sets that are linked with the centre of their smallest token, directly or through it.
+
+    The centre of a token is the set with the most frequent tokens of those that
+    have it among their ``CENTRE_TOKENS`` smallest.  Copies that each differ from
+    an original, and so more from one another, meet at the original.
+    """
+    hashes = F.sort_array(F.transform("codes", lambda code: code.bitwiseAND(F.lit(HASH_MASK))))
+    frequency = F.aggregate("codes", F.lit(0).cast("long"), lambda sum_, code: sum_ + F.shiftright(code, CODE_BITS))
+    keyed = written(sets.select("set_id", F.slice(hashes, 1, CENTRE_TOKENS).alias("keys"),
+                                (frequency / F.col("n")).alias("frequency")), "smallest-tokens")
+    centres = (keyed.select(F.explode("keys").alias("key"), F.struct("frequency", "set_id").alias("candidate"))
+               .groupBy("key").agg(F.max("candidate")["set_id"].alias("y")))
+    pairs = keyed.select(F.col("set_id").alias("x"), F.col("keys")[0].alias("key")).join(centres, "key")
+    alone = sets.select("set_id", F.col("set_id").alias("grp"))
+    return regroup(alone, links(pairs.where("x <> y"), sets))
 
 
 def open_groups(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -222,7 +230,7 @@ def regroup(groups: DataFrame, edges: DataFrame) -> DataFrame:
 
 def link_sets(sets: DataFrame) -> DataFrame:
     """``set_id, grp`` with one ``grp`` for each connected component of the linked sets."""
-    groups = written(group_sets(sets), "groups")
+    groups = group_sets(sets)
     n, shared = F.col("n"), F.size("codes")
     prefixes = written(sets.select("set_id", "n", F.explode(F.slice(
         "codes", F.lit(1), (shared - needed(n) + common(n)).cast("int"))).alias("code")), "rare-tokens")
