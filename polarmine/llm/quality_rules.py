@@ -127,7 +127,7 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str | None = None, width: f
     rated = measured.withColumn("base_failed", failed).withColumn("band", F.coalesce("lang", "script"))
     bands = rated.where(~failed).groupBy("band").agg(
         *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"{name}_q") for name in MEASURES))
-    spread = width * F.sqrt(1 + SAMPLE_WORDS / F.col("n_words"))
+    spread = width * F.sqrt(1 + SAMPLE_WORDS / F.greatest("n_words", F.lit(1)))
     usual = F.lit(True)
     for name in MEASURES:
         low, middle, high = (F.col(f"{name}_q")[i] for i in range(3))
