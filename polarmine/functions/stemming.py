@@ -37,18 +37,24 @@ def vowel_class(vowels: str) -> str:
     return f"[{escaped}]"
 
 
+def _first_vowel_sql(word: str, vowels: str) -> str:
+    """SQL for the 1-based position of the first vowel in code points, beyond the end if there is none."""
+    before = sqltext.string_literal(f"^[^{vowel_class(vowels)[1:]}*")
+    return f"char_length(regexp_extract({word}, {before}, 0)) + 1"
+
+
 def _cut_points(word: Column, vowels: str) -> Column:
     """Allowed 0-based cut points of ``word``, or null when there are none."""
-    first = F.regexp_instr(word, F.lit(vowel_class(vowels)))  # 1-based, 0 = none
+    first = F.char_length(F.regexp_extract(word, f"^[^{vowel_class(vowels)[1:]}*", 0)) + 1
     n = F.char_length(word)
-    return F.when((first > 0) & (first + 1 <= n - 1), F.sequence(first + 1, n - 1))
+    return F.when(first + 1 <= n - 1, F.sequence(first + 1, n - 1))
 
 
 def _first_cut_sql(word: str, rules: Mapping[str, str], vowels: str) -> str:
     """SQL for the first allowed cut point whose tail is a rule suffix, else null."""
-    v = f"regexp_instr({word}, {sqltext.string_literal(vowel_class(vowels))})"
+    v = _first_vowel_sql(word, vowels)
     n = f"char_length({word})"
-    cuts = f"CASE WHEN {v} > 0 AND {v} + 1 <= {n} - 1 THEN sequence({v} + 1, {n} - 1) END"
+    cuts = f"CASE WHEN {v} + 1 <= {n} - 1 THEN sequence({v} + 1, {n} - 1) END"
     suffixes = sqltext.string_list(sorted(rules))
     return f"try_element_at(filter({cuts}, cut_ -> substr({word}, cut_ + 1) IN ({suffixes})), 1)"
 

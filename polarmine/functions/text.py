@@ -23,7 +23,7 @@ TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 EMOTICON_PATTERN = r"[:=;][oO-]?[Dd()\[\]/\\OpP]"
 
 # Characters at or below U+0020 that Java's String.trim strips.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 _CONTROL = r"[\x00-\x1f]"
 
 def empty_strings() -> Column:
@@ -127,4 +127,4 @@ def split_value(seed: int, key: Column | str) -> Column:
 
 def trim_space(text: Column | str) -> Column:
     """Strip leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(text), r"^\s+|\s+\z", "")

@@ -18,13 +18,7 @@ from polarmine.functions import stemming, text
 
 # A rule line: suffix, one white-space character, '==>', one white-space
 # character, replacement, one white-space character, decimal count.
-RULE_LINE = r"^([а-я]+)\s==>\s([а-я]+)\s([0-9]+)$"
-
-# Resources inlined into row-local expressions are collected to the driver;
-# beyond these sizes the jobs switch to join-based lookups instead.
-MAX_INLINE_STOP_WORDS = 100_000
-MAX_INLINE_RULES = 20_000
-MAX_INLINE_EMOTICONS = 100_000
+RULE_LINE = r"^([а-я]+)\s==>\s([а-я]+)\s([0-9]+)\z"
 
 
 def load_stop_words(lines: DataFrame) -> DataFrame:
@@ -101,7 +95,7 @@ def translate_lexicon(
     """
     foreign = load_foreign_lexicon(foreign_lines).drop("term")
     pairs = foreign.join(translation_lines.select("line_no", F.col("line").alias("translation")), "line_no")
-    kept = pairs.where(~F.col("translation").rlike(r"^\s*$"))
+    kept = pairs.where(~F.col("translation").rlike(r"^\s*\z"))
     return kept.select(
         "line_no",
         stemming.stem_word("lower(translation)", rules, vowels).alias("term"),
@@ -129,9 +123,9 @@ class TextResources:
 
     @staticmethod
     def collect(stop_words: DataFrame, rules: DataFrame, vowels: str = stemming.DEFAULT_VOWELS) -> "TextResources":
-        """Collect the loaded stop list and rule table, checking their size first."""
-        words = _bounded_rows(stop_words.select("word"), MAX_INLINE_STOP_WORDS, "stop words")
-        rule_rows = _bounded_rows(rules.select("suffix", "replacement"), MAX_INLINE_RULES, "stem rules")
+        """Collect the loaded stop list and rule table; both describe a language and do not grow with its texts."""
+        words = stop_words.select("word").collect()
+        rule_rows = rules.select("suffix", "replacement").collect()
         return TextResources(
             stop_words=tuple(text.normalise_stop_words(r[0] for r in words)),
             rules={r[0]: r[1] for r in rule_rows},
@@ -148,18 +142,8 @@ class EmoticonSets:
 
     @staticmethod
     def collect(lexicon: DataFrame) -> "EmoticonSets":
-        rows = _bounded_rows(lexicon.select("term", "score"), MAX_INLINE_EMOTICONS, "emoticons")
+        rows = lexicon.select("term", "score").collect()
         return EmoticonSets(
             positive=tuple(sorted(r[0] for r in rows if r[1] == 1.0)),
             negative=tuple(sorted(r[0] for r in rows if r[1] == -1.0)),
         )
-
-
-def _bounded_rows(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(
-            f"{what}: more than {limit} entries; use the join-based operators for resources this large "
-            "(corpus.remove_stop_words_by_join, corpus.stem_by_dictionary)"
-        )
-    return rows

@@ -7,9 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from polarmine.operators import corpus, dataset, resources
-from polarmine.sources.tables import Tables
+from polarmine.sources.tables import Tables, table_state
 
 
+RESOURCE_TABLES = ("stop_words", "stem_rule_lines", "emoticon_lines", "foreign_lexicon_lines", "translation_lines")
 _RESOURCES: dict[tuple, object] = {}
 
 
@@ -35,9 +36,13 @@ class Context:
     def emoticon_lexicon(self) -> DataFrame:
         return resources.load_emoticon_lexicon(self.tables.emoticon_lines)
 
+    @cached_property
+    def resource_state(self) -> str:
+        return table_state(self.spark, self.folder, RESOURCE_TABLES)
+
     def _memo(self, what: str, build):
-        """Collected resources, reused by every job of this session over this folder."""
-        key = (self.spark.sparkContext.applicationId, self.folder, what)
+        """Collected resources, reused by every job of this session until a resource table changes."""
+        key = (self.spark.sparkContext.applicationId, self.resource_state, what)
         if key not in _RESOURCES:
             _RESOURCES[key] = build()
         return _RESOURCES[key]

@@ -12,13 +12,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarmine.operators import corpus, dataset, features, lexicon, metrics, model, vocabulary
 from polarmine.plans.bundle import Bundle
-from polarmine.plans.context import Context
-from polarmine.session import ensure_checkpoint_dir, new_run_dir
+from polarmine.plans.context import RESOURCE_TABLES, Context
+from polarmine.session import ensure_checkpoint_dir, new_run_dir, work_root
+from polarmine.sources.tables import table_state
 
 THRESHOLDS = tuple(-1.0 + 0.25 * i for i in range(11))
 FEATURE_SETS = {
@@ -87,10 +89,10 @@ _PREPARED: dict[tuple, Prepared] = {}
 def prepared(ctx: Context) -> Prepared:
     """Analyse, induce the lexicon and vocabulary, assemble and store the features.
 
-    Done once per session and folder; training and the feature-matrix job
+    Done once per session and state of the tables; training and the feature-matrix job
     read the same stored tables.
     """
-    key = (ctx.spark.sparkContext.applicationId, ctx.folder, ctx.seed)
+    key = (ctx.spark.sparkContext.applicationId, inputs_state(ctx.spark, ctx.folder), ctx.seed)
     if key not in _PREPARED:
         spark = ctx.spark
         ensure_checkpoint_dir(spark)
@@ -177,8 +179,29 @@ _TRAINED: dict[tuple, Trained] = {}
 
 
 def trained_model(spark: SparkSession, folder: str, solver: str = "lbfgs", max_iter: int = 100) -> Trained:
-    """Train once per session, folder and settings; later calls reuse the saved bundle."""
-    key = (spark.sparkContext.applicationId, folder, solver, max_iter)
+    """Train once per session, state of the tables and settings; later calls reuse the saved bundle."""
+    state = inputs_state(spark, folder)
+    key = (spark.sparkContext.applicationId, state, solver, max_iter)
     if key not in _TRAINED:
         _TRAINED[key] = fit(Context(spark, folder), solver, max_iter)
+        record = spark.createDataFrame([(_TRAINED[key].bundle_path,)], "bundle string")
+        record.write.mode("ignore").parquet(_record_path(spark, state, solver, max_iter))
     return _TRAINED[key]
+
+
+def inputs_state(spark: SparkSession, folder: str) -> str:
+    return table_state(spark, folder, ("review_archive", *RESOURCE_TABLES))
+
+
+def _record_path(spark: SparkSession, state: str, solver: str, max_iter: int) -> str:
+    return f"{work_root(spark)}/polarmine/models/{state}-{solver}-{max_iter}"
+
+
+def saved_bundle(spark: SparkSession, folder: str, solver: str = "lbfgs", max_iter: int = 100) -> Bundle:
+    """The bundle trained on the tables as they are, whichever process trained it; trains if there is none."""
+    try:
+        path = spark.read.schema("bundle string").parquet(
+            _record_path(spark, inputs_state(spark, folder), solver, max_iter)).first()["bundle"]
+    except AnalysisException:
+        path = trained_model(spark, folder, solver, max_iter).bundle_path
+    return Bundle.load(spark, path)

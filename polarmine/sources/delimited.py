@@ -22,6 +22,7 @@ TILDE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
 
 FLAT_REVIEW_SCHEMA = "user_id bigint, rating int, business_id bigint, message string"

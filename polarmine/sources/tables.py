@@ -7,6 +7,9 @@ Catalyst can prune columns and push filters into the Parquet reader.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 REVIEW_STRUCT = "struct<review_date:string,user_id:bigint,rating:string,message:string>"
@@ -37,6 +40,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def table_state(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
+    """A digest of the tables' files, their sizes and times; it changes whenever a table does."""
+    files = None
+    for name in names:
+        found = spark.read.parquet(table_path(folder, name)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = found if files is None else files.union(found)
+    return hashlib.sha256(repr(sorted(map(tuple, files.distinct().collect()))).encode()).hexdigest()[:32]
+
+
 class Tables:
     """Lazy accessors for the tables of one folder."""
 
