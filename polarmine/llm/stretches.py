@@ -15,6 +15,7 @@ import pyarrow as pa
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 TEXTS_AT_ONCE = 500
+TEXTS_TOGETHER = 4000
 
 
 def spread(texts: pa.Array, encode: Callable[[list[str]], list[bytes]], dtype=np.uint32) -> Iterator[np.ndarray]:
@@ -24,8 +25,11 @@ def spread(texts: pa.Array, encode: Callable[[list[str]], list[bytes]], dtype=np
     each, of type ``dtype``.  A null text has no values.
     """
     texts = texts.cast(pa.string()).fill_null("")
-    if not len(texts):
-        return
+    for low in range(0, len(texts), TEXTS_TOGETHER):  # bounds the memory for distinct stretches
+        yield from _spread(texts.slice(low, TEXTS_TOGETHER), encode, dtype)
+
+
+def _spread(texts: pa.StringArray, encode: Callable[[list[str]], list[bytes]], dtype) -> Iterator[np.ndarray]:
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
     data = texts.buffers()[2] or pa.py_buffer(b"")
     white = WHITE[np.frombuffer(data, np.uint8)[:offsets[-1]]]

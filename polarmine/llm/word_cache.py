@@ -16,7 +16,7 @@ class WordIds:
     words survive when the memory is full; words over ``longest`` are not kept.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], size: int = 400_000, longest: int = 40):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], size: int = 200_000, longest: int = 40):
         self.encode, self.size, self.longest = encode, size, longest
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
