@@ -15,7 +15,7 @@ import base64
 import codecs
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from polarmine.llm.stretches import spread
-from polarmine.llm.tables import map_batches, tokenizer_file
+from polarmine.llm.tables import loaded, map_batches, tokenizer_file
 from polarmine.llm.word_cache import WordIds
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -214,13 +214,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-@lru_cache(maxsize=1)
 def load(path: str) -> ByteBpe:
     return ByteBpe(read_ranks(path))
 
 
 def _roundtrips(path: str):
-    bpe = load(path)
+    bpe = loaded(load, path)
     numerals = {token: str(token) for token in bpe.names}
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -251,7 +250,7 @@ def roundtrip_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFra
 
 
 def _token_ids(path: str):
-    bpe = load(path)
+    bpe = loaded(load, path)
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = list(bpe.encode_batch(batch.column("text")))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polarmine.llm.stretches import spread
-from polarmine.llm.tables import map_batches, tokenizer_file, written
+from polarmine.llm.tables import loaded, map_batches, tokenizer_file, written
 from polarmine.llm.word_cache import LowerCaseWords
 
 WINDOW = 2048
@@ -33,7 +33,6 @@ SWEEPS = 40
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, rank long"
 
 
-@lru_cache(maxsize=1)
 def load(path: str) -> LowerCaseWords:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -42,7 +41,7 @@ def load(path: str) -> LowerCaseWords:
 
 
 def _pieces(path: str, window: int):
-    ids_of, part = load(path), TaskContext.get().partitionId()
+    ids_of, part = loaded(load, path), TaskContext.get().partitionId()
     seen = np.zeros(window + 1, np.int64)
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -10,7 +10,7 @@ documents: its median and quartiles, widened by ``width``.
 
 from __future__ import annotations
 
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarmine.llm.stretches import spread
-from polarmine.llm.tables import map_batches, tokenizer_file, written
+from polarmine.llm.tables import loaded, map_batches, tokenizer_file, written
 from polarmine.llm.word_cache import WordIds
 
 WHITE = b" \t\n\v\f\r"
@@ -69,7 +69,6 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-@lru_cache(maxsize=1)
 def load(path: str) -> tuple[WordIds, np.ndarray]:
     """The encoder of a SentencePiece model and which of its ids stand for single bytes."""
     import sentencepiece
@@ -80,7 +79,7 @@ def load(path: str) -> tuple[WordIds, np.ndarray]:
 
 
 def _measures(path: str):
-    ids_of, single = load(path)
+    ids_of, single = loaded(load, path)
 
     def measure(text: str, ids: np.ndarray) -> tuple:
         raw = text.encode()

@@ -15,7 +15,7 @@ import pyarrow as pa
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 TEXTS_AT_ONCE = 500
-TEXTS_TOGETHER = 4000
+TEXTS_TOGETHER = 2500
 
 
 def spread(texts: pa.Array, encode: Callable[[list[str]], list[bytes]], dtype=np.uint32) -> Iterator[np.ndarray]:

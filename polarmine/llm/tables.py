@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache(maxsize=1)
+def loaded(load: Callable, path: str):
+    """``load(path)``, kept by a Python worker until it needs another vocabulary."""
+    return load(path)
+
+
 def _apply(make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
            batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     convert = make()
