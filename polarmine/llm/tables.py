@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from polarmine.session import new_run_dir
 
 
+# Rows that an operator holds in memory together.
+ROWS_AT_ONCE = 4000
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -42,8 +46,8 @@ def _apply(make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
            batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     convert = make()
     for batch in batches:
-        if batch.num_rows:
-            yield convert(batch)
+        for low in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield convert(batch.slice(low, ROWS_AT_ONCE))
 
 
 def map_batches(df: DataFrame, make: Callable, schema: str) -> DataFrame:
