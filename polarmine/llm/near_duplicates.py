@@ -8,15 +8,17 @@ A token is a hashed shingle.  The steps:
 3. Similar sets are partitioned into groups: those linked with the same centre.
 4. The matrix holds which tokens occur in which group.  The tokens that a set has
    in a group, looked up for its rarest tokens, bound its overlap with every
-   member.  Only groups that reach the bound are opened.
-5. An opened group is first tested by the member that shares most with the set.
-   Groups that this connects need no further look; the others are compared
-   member by member.
-
-The shared tokens of a set are ordered from rare to frequent, and the first
-``shared - needed + common`` of them are compared.  What two sets share beyond the
-compared tokens is at most the rest of one of them, ``needed - common`` tokens, so
-their overlap is bounded by the compared tokens that they have in common.
+   member.  Only groups that reach the bound qualify.
+5. A qualifying group is first tested by its most typical member.  Groups that
+   this connects need no further look; the others are opened and compared member
+   by member.
+
+The shared tokens of a set are ordered from rare to frequent.  Where two linked sets
+have their first common token, all that they have in common is still to come in
+both.  So each token's place in a set bounds the size of the sets that can be linked
+with it there, and only tokens whose bounds admit each other's sets are joined.  The
+same holds for the first ``common`` tokens, with a bound that is as much wider; pairs
+with fewer such tokens are not linked.
 """
 
 from __future__ import annotations
@@ -41,6 +43,7 @@ LEAST_BITS, MOST_BITS = 6, 20
 # A token's code is its frequency class above CODE_BITS bits of its hash.
 CODE_BITS = 60
 CENTRE_TOKENS = 8
+COMMON_PART = 60
 HASH_MASK = (1 << CODE_BITS) - 1
 
 
@@ -161,8 +164,19 @@ def similar(n: Column, codes: Column, m: Column, others: Column) -> Column:
 
 
 def common(n: Column) -> Column:
-    """How many of the compared tokens a set of ``n`` tokens shares at least with any linked set."""
-    return F.greatest(F.floor(n / 10), F.lit(1))
+    """How many compared tokens two linked sets have in common at least, if the smaller one has ``n`` tokens."""
+    return F.greatest(F.floor(n / COMMON_PART), F.lit(1))
+
+
+def largest_partner(n: Column, rest: Column) -> Column:
+    """The size of the largest set linked with a set of ``n`` tokens, if they have at most ``rest`` in common."""
+    return F.floor(rest * (100 + SIMILAR) / SIMILAR) - n
+
+
+def frequency() -> Column:
+    """How frequent the tokens of a set are on average."""
+    total = F.aggregate("codes", F.lit(0).cast("long"), lambda sum_, code: sum_ + F.shiftright(code, CODE_BITS))
+    return total / F.col("n")
 
 
 def candidate_sets(docs: DataFrame, total: int) -> DataFrame:
@@ -183,9 +197,8 @@ def group_sets(sets: DataFrame) -> DataFrame:
     an original, and so more from one another, meet at the original.
     """
     hashes = F.sort_array(F.transform("codes", lambda code: code.bitwiseAND(F.lit(HASH_MASK))))
-    frequency = F.aggregate("codes", F.lit(0).cast("long"), lambda sum_, code: sum_ + F.shiftright(code, CODE_BITS))
     keyed = written(sets.select("set_id", F.slice(hashes, 1, CENTRE_TOKENS).alias("keys"),
-                                (frequency / F.col("n")).alias("frequency")), "smallest-tokens")
+                                frequency().alias("frequency")), "smallest-tokens")
     centres = (keyed.select(F.explode("keys").alias("key"), F.struct("frequency", "set_id").alias("candidate"))
                .groupBy("key").agg(F.max("candidate")["set_id"].alias("y")))
     pairs = keyed.select(F.col("set_id").alias("x"), F.col("keys")[0].alias("key")).join(centres, "key")
@@ -193,22 +206,43 @@ def group_sets(sets: DataFrame) -> DataFrame:
     return regroup(alone, links(pairs.where("x <> y"), sets))
 
 
-def open_groups(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs ``x, y`` of sets in different groups that could be linked, and their common compared tokens ``hits``."""
-    placed = prefixes.join(groups, "set_id")
-    matrix = placed.select("code", F.col("grp").alias("other")).distinct()
-    crossing = matrix.groupBy("code").count().where("count > 1").select("code")
-    rows = written(placed.join(crossing, "code"), "crossing-tokens")
-    qualifying = (rows.join(matrix, "code").where("grp <> other").groupBy("set_id", "n", "other")
-                  .agg(F.count(F.lit(1)).alias("hits")).where(F.col("hits") >= common(F.col("n")))
-                  .select("set_id", "other"))
-    asking = rows.join(qualifying, "set_id").select("code", F.col("set_id").alias("x"), F.col("n").alias("n_x"), "other")
-    members = rows.select("code", F.col("set_id").alias("y"), F.col("n").alias("n_y"), F.col("grp").alias("other"))
-    larger = F.greatest("n_x", "n_y")
-    overlap = F.ceil((F.col("n_x") + F.col("n_y")) * SIMILAR / (100 + SIMILAR))
-    return (asking.join(members, ["code", "other"]).where("x < y").groupBy("x", "y", "n_x", "n_y", "other")
-            .agg(F.count(F.lit(1)).alias("hits"))
-            .where(F.col("hits") + needed(larger) - common(larger) >= overlap))
+def shared_tokens(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``code, set_id, n, most, grp`` of the compared tokens that occur in two or more groups."""
+    n, shared = F.col("n"), F.size("codes")
+    compared = F.slice("codes", F.lit(1), (shared - needed(n) + common(n)).cast("int"))
+    listed = sets.select("set_id", "n", shared.alias("shared"), F.posexplode(compared).alias("at", "code"))
+    most = largest_partner(n, F.col("shared") - F.col("at") + common(n) - 1)
+    placed = written(listed.select("code", "set_id", "n", most.alias("most")).join(groups, "set_id"), "rare-tokens")
+    crossing = placed.groupBy("code").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
+    return written(placed.join(crossing.select("code"), "code"), "crossing-tokens")
+
+
+def meetings(tokens: DataFrame) -> DataFrame:
+    """``code, x, n_x, most_x, other``: the sets ``x`` and the other groups that share a token which could link them.
+
+    A group's row for a token has the smallest size of the members with that token
+    and the largest size that their partners can have.
+    """
+    matrix = tokens.groupBy("code", F.col("grp").alias("other")).agg(
+        F.min("n").alias("least_other"), F.max("most").alias("most_other"))
+    return (tokens.join(matrix, "code").where("grp <> other and least_other <= most and n <= most_other")
+            .select("code", F.col("set_id").alias("x"), F.col("n").alias("n_x"), F.col("most").alias("most_x"), "other"))
+
+
+def qualifying_groups(met: DataFrame) -> DataFrame:
+    """``x, other``: the groups that share enough tokens with ``x`` to hold a set linked with it."""
+    return (met.groupBy("x", "n_x", "other").agg(F.count(F.lit(1)).alias("hits"))
+            .where(F.col("hits") >= common(needed(F.col("n_x")))).select("x", "other"))
+
+
+def open_groups(met: DataFrame, tokens: DataFrame, opened: DataFrame) -> DataFrame:
+    """Pairs ``x, y`` of a set and a member of a group opened for it that could be linked."""
+    members = tokens.select("code", F.col("grp").alias("other"), F.col("set_id").alias("y"), F.col("n").alias("n_y"),
+                            F.col("most").alias("most_y"))
+    return (met.join(opened, ["x", "other"], "left_semi").join(members, ["code", "other"])
+            .where("x < y and n_y <= most_x and n_x <= most_y")
+            .groupBy("x", "y", "n_x", "n_y").agg(F.count(F.lit(1)).alias("hits"))
+            .where(F.col("hits") >= common(F.least("n_x", "n_y"))))
 
 
 def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -231,15 +265,16 @@ def regroup(groups: DataFrame, edges: DataFrame) -> DataFrame:
 def link_sets(sets: DataFrame) -> DataFrame:
     """``set_id, grp`` with one ``grp`` for each connected component of the linked sets."""
     groups = group_sets(sets)
-    n, shared = F.col("n"), F.size("codes")
-    prefixes = written(sets.select("set_id", "n", F.explode(F.slice(
-        "codes", F.lit(1), (shared - needed(n) + common(n)).cast("int"))).alias("code")), "rare-tokens")
-    pairs = written(open_groups(prefixes, groups), "pairs")
-    best = pairs.groupBy("x", "other").agg(F.max_by("y", F.struct("hits", "y")).alias("y"))
-    groups = regroup(groups, links(best, sets))
-    left, right = (groups.select(F.col("set_id").alias(side), F.col("grp").alias(f"grp_{side}")) for side in "xy")
-    apart = pairs.join(left, "x").join(right, "y").where("grp_x <> grp_y")
-    return regroup(groups, links(apart, sets))
+    tokens = shared_tokens(sets, groups)
+    met = written(meetings(tokens), "meetings")
+    qualifying = written(qualifying_groups(met), "qualifying-groups")
+    typical = (sets.select("set_id", frequency().alias("frequency")).join(groups, "set_id").groupBy(F.col("grp").alias("other"))
+               .agg(F.max_by("set_id", F.struct("frequency", "set_id")).alias("y")))
+    groups = regroup(groups, links(qualifying.join(typical, "other"), sets))
+    own = groups.select(F.col("set_id").alias("x"), F.col("grp").alias("own_grp"))
+    others = groups.select(F.col("set_id").alias("other"), F.col("grp").alias("other_grp"))  # a group is named by a member
+    apart = qualifying.join(own, "x").join(others, "other").where("own_grp <> other_grp").select("x", "other")
+    return regroup(groups, links(open_groups(met, tokens, apart), sets))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
