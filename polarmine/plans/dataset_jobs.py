@@ -24,8 +24,8 @@ def ingest_business_dump(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/businesses")
 
 
-def flatten_dump_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """One cleaned review per row, written as ``user_id~rating~business_id~message`` files."""
+def write_flat_reviews(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """Flatten the export, write its review files and return the rows and the folder of the files."""
     dump = Context(spark, folder).tables.business_dump
     out = new_run_dir(spark, "flatten_dump_reviews")
     dataset.quarantined_reviews(dump).distinct().write.parquet(f"{out}/quarantine")
@@ -33,7 +33,17 @@ def flatten_dump_reviews(spark: SparkSession, folder: str) -> DataFrame:
     flat.write.parquet(f"{out}/flat")
     written = spark.read.parquet(f"{out}/flat")
     delimited.write_delimited(written, f"{out}/reviews", ["user_id", "rating", "business_id", "message"])
-    return written
+    return written, f"{out}/reviews"
+
+
+def flatten_dump_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """One cleaned review per row, written as ``user_id~rating~business_id~message`` files."""
+    return write_flat_reviews(spark, folder)[0]
+
+
+def read_flat_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed reviews with a message, read back from the flat review files."""
+    return delimited.read_reviews(spark, write_flat_reviews(spark, folder)[1])
 
 
 def dedupe_review_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +145,7 @@ t AS (
 )
 SELECT * FROM t WHERE rating IS NOT NULL
 """
+READ_FLAT_REVIEWS_SQL = f"SELECT user_id, rating, business_id, message FROM ({FLATTEN_DUMP_REVIEWS_SQL}) WHERE message <> ''"
 DEDUPE_REVIEW_ARCHIVE_SQL = "SELECT DISTINCT review_id, user_id, rating, business_id, message FROM review_archive"
 QUARANTINE_FLAT_REVIEWS_SQL = """
 SELECT review_id, rating,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarmine.sources.lines import number_lines
@@ -25,7 +25,7 @@ TILDE_OPTIONS = {
     "lineSep": "\n",
 }
 
-FLAT_REVIEW_SCHEMA = "user_id bigint, rating int, business_id bigint, message string"
+FLAT_REVIEW_SCHEMA = "user_id string, rating string, business_id string, message string"
 LABELED_SCHEMA = "rating int, message string"
 
 
@@ -46,9 +46,23 @@ def read_labeled(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """Read flat ``user~rating~business~message`` files, dropping rows without a message."""
+    """Read flat ``user~rating~business~message`` files, dropping rows without a message.
+
+    Lines with fewer fields have no message.  An empty user id is null; any other
+    number of a kept line that is not a whole number stops the job.
+    """
     df = spark.read.schema(FLAT_REVIEW_SCHEMA).options(**TILDE_OPTIONS).option("multiLine", "true").csv(path)
-    return df.where(F.col("message").isNotNull())
+    user = F.when(F.col("user_id") != "", whole_number("user_id", "bigint"))
+    return df.where(F.col("message") != "").select(
+        user.alias("user_id"), whole_number("rating", "int").alias("rating"),
+        whole_number("business_id", "bigint").alias("business_id"), "message")
+
+
+def whole_number(name: str, kind: str) -> Column:
+    """Text column ``name`` as a number; null and other texts stop the job."""
+    value = F.when(F.col(name).rlike(r"^[+-]?[0-9]+\z"), F.col(name).try_cast(kind))
+    problem = F.concat(F.lit(f"{name} is not a whole number: "), F.coalesce(F.col(name), F.lit("nothing")))
+    return F.coalesce(value, F.raise_error(problem).cast(kind))
 
 
 def lexicon_line(columns: Sequence[str]):

@@ -20,6 +20,7 @@ SCHEMAS = {
         f"reviews array<{REVIEW_STRUCT}>"
     ),
     "review_archive": "review_id bigint, user_id bigint, rating int, business_id bigint, message string",
+    "review_dates": "review_id bigint, review_date string",
     "comment_stream": (
         "comment_id bigint, sent_at timestamp, received_at timestamp, channel string, message string"
     ),

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = (
-    "business_dump", "review_archive", "comment_stream", "stop_words", "stem_rule_lines",
+    "business_dump", "review_archive", "review_dates", "comment_stream", "stop_words", "stem_rule_lines",
     "emoticon_lines", "foreign_lexicon_lines", "translation_lines",
 )
 
