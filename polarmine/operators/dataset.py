@@ -52,12 +52,18 @@ def type_businesses(businesses: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_reviews(businesses: DataFrame) -> DataFrame:
-    """Reviews with an unreadable rating: business id, 0-based position, raw text."""
-    exploded = businesses.select("business_id", F.posexplode("reviews").alias("position", "r"))
-    return exploded.where(parse_rating(F.col("r.rating")).isNull()).select(
-        "business_id", F.col("position").cast("int"), F.col("r.rating").alias("rating_text")
+def quarantined_reviews(businesses: DataFrame, distinct_rows: bool = False) -> DataFrame:
+    """Reviews with an unreadable rating: business id, 0-based position, raw text.
+
+    With ``distinct_rows`` repeated business rows count once; different rows of one
+    business keep their own reviews.
+    """
+    row = row_fingerprint(businesses) if distinct_rows else F.lit(None)
+    exploded = businesses.select("business_id", row.alias("_row"), F.posexplode("reviews").alias("position", "r"))
+    bad = exploded.where(parse_rating(F.col("r.rating")).isNull()).select(
+        "business_id", "_row", F.col("position").cast("int"), F.col("r.rating").alias("rating_text")
     )
+    return (bad.distinct() if distinct_rows else bad).drop("_row")
 
 
 def row_fingerprint(df: DataFrame) -> Column:

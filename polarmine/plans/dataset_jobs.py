@@ -28,7 +28,7 @@ def write_flat_reviews(spark: SparkSession, folder: str) -> tuple[DataFrame, str
     """Flatten the export, write its review files and return the rows and the folder of the files."""
     dump = Context(spark, folder).tables.business_dump
     out = new_run_dir(spark, "flatten_dump_reviews")
-    dataset.quarantined_reviews(dump).distinct().write.parquet(f"{out}/quarantine")
+    dataset.quarantined_reviews(dump, distinct_rows=True).write.parquet(f"{out}/quarantine")
     flat = dataset.flatten_reviews(dump)
     flat.write.parquet(f"{out}/flat")
     written = spark.read.parquet(f"{out}/flat")

@@ -38,6 +38,16 @@ def test_xml_export_reads_types_and_flattens(spark, tmp_path):
     assert [(r["business_id"], r["position"], r["rating_text"]) for r in bad] == [(1, 2, "4.5")]
 
 
+def test_quarantine_keeps_reviews_of_different_rows_of_a_business(spark):
+    review = [("2016-01-30", 9, "4.5", "odd")]
+    rows = [(1, "Cafe", review), (1, "Cafe", review), (1, "Cafe Two", review)]
+    dump = spark.createDataFrame(rows, "business_id bigint, name string, reviews array<struct<"
+                                 "review_date:string,user_id:bigint,rating:string,message:string>>")
+    found = dataset.quarantined_reviews(dump, distinct_rows=True).collect()
+    assert [tuple(row) for row in found] == [(1, 0, "4.5")] * 2
+    assert dataset.quarantined_reviews(dump).count() == 3
+
+
 # Messages made up for the test, holding the characters the format must survive.
 AWKWARD = ['plain', 'a ~ tilde', 'say "hi"', '  padded  ', 'two\nlines', 'back\\slash', '~', '"', 'crlf\r\nend']
 
