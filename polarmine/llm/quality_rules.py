@@ -3,9 +3,10 @@
 A vocabulary spells ordinary prose in few tokens, rarely needs its byte
 fallback, and uses many different tokens.  Symbols, shouting, word lists and
 repetition move characters per token, the byte-fallback share or the token
-entropy away from what is usual for a language.  The usual band of each
-language, or script where the language is unknown, is measured over all
-documents: its median and quartiles, widened by ``width``.
+entropy away from what is usual for a language.  Symbols take tokens but do not
+count as characters, or runs of them would pass for ordinary words.  The usual
+band of each language, or script where the language is unknown, is measured over
+all documents: its median and quartiles, widened by a width for each measure.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from polarmine.llm.word_cache import WordIds
 
 WHITE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
-MEASURES = ("chars_per_token", "byte_share", "entropy")
+# How many quartile distances beyond the quartiles are still usual: about the narrowest bands that hold
+# practically all clean texts of a labelled sample.
+WIDTHS = {"chars_per_token": 3.0, "byte_share": 1.75, "entropy": 2.75}
+MEASURES = tuple(WIDTHS)
 MIN_WORDS = 50
 SAMPLE_WORDS = 400
 # First code points of Unicode ranges and the script that most letters from there on belong to.
@@ -90,7 +94,7 @@ def _measures(path: str):
         counts = np.unique(ids, return_counts=True)[1]
         entropy = float(np.log2(max(len(ids), 1)) - (counts * np.log2(counts)).sum() / max(len(ids), 1))
         return (len(words), letters, symbols, len(lines) - len(set(lines)), repeated_words(words), script_of(text),
-                letters / len(ids) if len(ids) else 0.0, float(single[ids].mean()) if len(ids) else 0.0,
+                (letters - symbols) / len(ids) if len(ids) else 0.0, float(single[ids].mean()) if len(ids) else 0.0,
                 entropy / np.log2(len(ids)) if len(ids) > 1 else 0.0)
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -105,16 +109,18 @@ def _measures(path: str):
     return convert
 
 
-def apply_quality_rules(docs: DataFrame, vocabulary: str | None = None, width: float = 5.0) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, vocabulary: str | None = None,
+                        widths: dict[str, float] | None = None) -> DataFrame:
     """Measure every document and decide which to keep.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``, which may be null; other columns
     are ignored.  A document fails the base rule with under 50 words, or if more than half of its words
     repeat earlier three-word windows.  The others are kept if each measure lies
-    within the band of its language: from the lower quartile less ``width`` times
+    within the band of its language: from the lower quartile less its width times
     the distance to the median, to the upper quartile plus the same on its side,
     with a distance of at least a hundredth of the median.  Texts of under a few
-    hundred words get wider bands, as their measures vary more.  ``entropy`` is a share of
+    hundred words get wider bands, as their measures vary more.  ``widths`` replaces
+    the widths of the measures that it names.  ``entropy`` is a share of
     the highest possible value.  A null text has no words.  Every row gives a row.
     """
     path = vocabulary or tokenizer_file("piece_bpe_32k.model")
@@ -126,9 +132,9 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str | None = None, width: f
     rated = measured.withColumn("base_failed", failed).withColumn("band", F.coalesce("lang", "script"))
     bands = rated.where(~failed).groupBy("band").agg(
         *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"{name}_q") for name in MEASURES))
-    spread = width * F.sqrt(1 + SAMPLE_WORDS / F.greatest("n_words", F.lit(1)))
     usual = F.lit(True)
-    for name in MEASURES:
+    for name, width in (WIDTHS | (widths or {})).items():
+        spread = width * F.sqrt(1 + SAMPLE_WORDS / F.greatest("n_words", F.lit(1)))
         low, middle, high = (F.col(f"{name}_q")[i] for i in range(3))
         least = F.greatest(middle / 100, F.lit(0.005))
         usual &= F.col(name).between(low - spread * F.greatest(middle - low, least),

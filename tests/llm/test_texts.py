@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -86,6 +87,22 @@ def test_quality_measures_equal_a_direct_count(spark, odd_docs):
         assert row["base_failed"] == failed and not (failed and row["kept"])
 
 
+def test_quality_rules_reject_junk_and_keep_prose(spark):
+    # Made-up prose, and junk made from it: symbols on every word, a word list, and letters no vocabulary has.
+    parts = "ri ver mill stone hou se win ter qui et ev en ing was the of and to in for an der ly ton ble re con".split()
+    pick = random.Random(7)
+    prose = [["".join(pick.choices(parts, k=pick.randint(1, 4))) for _ in range(pick.randint(150, 400))]
+             for _ in range(300)]
+    junk = [" ".join(word + pick.choice(["&&&", "%%%", "$$$", "***"]) for word in prose[0]), " | ".join(prose[1]),
+            " ".join(word if i % 4 else "\U00013000\U00013001" for i, word in enumerate(prose[2]))]
+    texts = [*map(" ".join, prose), *junk]
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    rows = {row["doc_id"]: row for row in quality_rules.apply_quality_rules(docs).collect()}
+    assert not any(row["base_failed"] for row in rows.values())
+    assert [rows[i]["kept"] for i in range(300, 303)] == [False] * 3
+    assert sum(rows[i]["kept"] for i in range(300)) >= 297
+
+
 def test_language_mixture_of_made_up_languages(spark):
     one, two = "the ship that then thin shop " * 8, "zuk vazo kuzu vok zaku ovuz " * 8
     docs = spark.createDataFrame([(i, (one, two)[i % 2], ("aa", "bb")[i % 2]) for i in range(20)],
