@@ -6,6 +6,11 @@ boilerplate, and those with enough stop words and length are text.  The second
 pass gives each undecided short block the label of its nearest decided
 neighbours.  Where a page marks its article, only blocks inside it can be text
 and only they count as neighbours.
+
+Stop words are known for four languages only, and lists or terse prose have few.
+So a long block without them is text in a marked article, and elsewhere unless it
+stands between boilerplate.  Where no block is clearly text, all that is not
+boilerplate by itself is text.
 """
 
 from __future__ import annotations
@@ -112,13 +117,28 @@ def blocks_of(page: str) -> list[Block]:
 
 
 def classify(text: str, linked: int) -> str:
-    """First pass: ``text``, ``boiler`` or ``short`` if the block alone does not tell."""
+    """First pass: ``text``, ``boiler``, or ``long`` or ``short`` if the block alone does not tell."""
     if linked > MOST_LINKS * len(text):
         return "boiler"
     words = text.lower().split()
-    if len(text) >= LONG_BLOCK and sum(map(STOP_WORDS.__contains__, words)) >= STOP_SHARE * len(words):
-        return "text"
-    return "short"
+    if len(text) < LONG_BLOCK:
+        return "short"
+    return "text" if sum(map(STOP_WORDS.__contains__, words)) >= STOP_SHARE * len(words) else "long"
+
+
+def settle(labels: list[str], marked: bool) -> list[str]:
+    """Decide the long blocks, and the short ones too where no block is clearly text."""
+    if "text" not in labels:
+        return ["boiler" if label == "boiler" else "text" for label in labels]
+    before, after, left, settled = "text", "text", [], list(labels)
+    for label in labels:
+        before = label if label in ("text", "boiler") else before
+        left.append(before)
+    for i in range(len(labels) - 1, -1, -1):
+        after = labels[i] if labels[i] in ("text", "boiler") else after
+        if labels[i] == "long":
+            settled[i] = "text" if marked or "text" in (left[i], after) else "boiler"
+    return settled
 
 
 def inherit(labels: list[str], default: str) -> list[str]:
@@ -145,7 +165,7 @@ def extract(page: str) -> str:
                 found.append((block.zone, text, block.linked))
     marked = any(zone == "article" for zone, _, _ in found)
     found = [(text, linked) for zone, text, linked in found if zone == "article" or not marked]
-    labels = inherit([classify(*block) for block in found], "text")
+    labels = inherit(settle([classify(*block) for block in found], marked), "text")
     return "\n".join(text for (text, _), label in zip(found, labels) if label == "text")
 
 

@@ -145,6 +145,28 @@ def test_main_text_of_a_made_up_page(spark):
     assert texts == {1: f"A & B\n{first}\nShort one.", 2: "", 3: "Only words", 4: ""}
 
 
+LINKS = '<p><a href="/a">Source: the full report of the year</a></p>'
+
+
+@pytest.mark.parametrize("paragraph", [
+    "Rzeka płynie powoli przez stare miasto, a mieszkańcy wieczorami siadają nad brzegiem, żeby odpocząć po pracy.",
+    "Река медленно течёт через старый город, и жители вечерами сидят на берегу, чтобы отдохнуть после работы.",
+    "河水缓缓流过老城，居民们晚上坐在岸边休息。",
+    "Engineers replaced seven rusty bridges; crews repaved forty streets, painted railings, planted trees, cleaned fountains."])
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_links_in_an_article_do_not_take_its_paragraphs_away(paragraph, article):
+    page = f"<nav>Home</nav><{article}><p>{paragraph}</p>{LINKS}<p>{paragraph}</p></{article}>"
+    assert main_text.extract(page) == f"{paragraph}\n{paragraph}"
+
+
+def test_terse_paragraph_between_prose_and_links():
+    prose = "The river runs through the old town and it is a place to rest for the people who live in the houses by it."
+    terse = "Engineers replaced seven rusty bridges; crews repaved forty streets, painted railings, planted trees."
+    assert main_text.extract(f"<p>{prose}</p><p>Short.</p><p>{terse}</p>{LINKS}") == f"{prose}\nShort.\n{terse}"
+    assert main_text.extract(f"<p>{prose}</p>{LINKS}<p>{terse}</p>{LINKS}") == prose
+    assert main_text.extract(f"<main><p>{prose}</p>{LINKS}<p>{terse}</p>{LINKS}</main>") == f"{prose}\n{terse}"
+
+
 def test_second_pass_takes_the_nearest_label():
     assert main_text.inherit(["short", "boiler", "short", "text", "short"], "text") == [
         "boiler", "boiler", "text", "text", "text"]
