@@ -41,6 +41,15 @@ BOILER_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer login menu modal nav navbar navigation newsletter notice pagination pager popup promo promotion related "
     "respond share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split())
+# Of these, the ones that layouts around an article are named after, as in ``content-sidebar-wrap``.
+LAYOUT_WORDS = set("banner footer header menu modal nav navbar navigation sidebar toolbar widget".split())
+# Words that follow in the name of the element itself, as in ``comment-list``, and for words of no layout ``ad-wrapper``.
+PART_WORDS = set("area articles bar block box button buttons form icons inner item items link links list module panel "
+                 "posts section signup stories text title widgets".split())
+PLACE_WORDS = set("bottom container content left middle right slot top unit wrap wrapper".split())
+# Words before the name of something that the element only has or lacks, or stands beside.
+ABOUT_WORDS = set("has have hide no show with without".split())
+BESIDE_WORDS = set("both content left right".split())
 NAMED = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 ROLE = re.compile(r"\brole\s*=\s*[\"']?(\w+)", re.I)
 HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
@@ -66,17 +75,32 @@ class Block:
     linked: int = 0
 
 
+def names_boilerplate(name: str, in_article: bool) -> bool:
+    """Whether one class or id says that its element is boilerplate, not just that it has to do with some."""
+    words = [word for word in re.findall(r"[^\W\d_]+", name.lower()) if len(word) > 1]
+    for i, word in enumerate(words):
+        if word in BOILER_WORDS or (word == "header" and not in_article):
+            layout = word in LAYOUT_WORDS
+            before, after = set(words[:i]), set(words[i + 1:]) - BOILER_WORDS - PART_WORDS
+            if not (before & ABOUT_WORDS or word == "sidebar" and before & BESIDE_WORDS
+                    or (after if layout else after - PLACE_WORDS)):
+                return True
+    return False
+
+
 def zone_of(tag: str, attributes: str, outer: str) -> str:
     """``boiler``, ``article`` or ``page``, for an element inside zone ``outer``."""
+    if tag == "main" and not HIDDEN.search(NAMED.sub("", attributes or "")):
+        return "article"  # a page has one, and it is never part of a menu or sidebar
     if outer == "boiler" or tag in BOILER_TAGS or (tag == "header" and outer != "article"):
         return "boiler"
     if attributes:
-        names = re.findall(r"[a-z]+", " ".join("".join(name) for name in NAMED.findall(attributes)).lower())
+        names = " ".join("".join(name) for name in NAMED.findall(attributes)).split()
         role = ROLE.search(attributes)
         if (HIDDEN.search(NAMED.sub("", attributes)) or role and role[1].lower() in BOILER_ROLES
-                or BOILER_WORDS.intersection(names) or (outer != "article" and "header" in names)):
+                or any(names_boilerplate(name, outer == "article") for name in names)):
             return "boiler"
-    return "article" if tag in ("article", "main") else outer
+    return "article" if tag == "article" else outer
 
 
 def blocks_of(page: str) -> list[Block]:

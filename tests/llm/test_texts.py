@@ -167,6 +167,27 @@ def test_terse_paragraph_between_prose_and_links():
     assert main_text.extract(f"<main><p>{prose}</p>{LINKS}<p>{terse}</p>{LINKS}</main>") == f"{prose}\n{terse}"
 
 
+@pytest.mark.parametrize("name", [
+    "content-sidebar-wrap", "has-sidebar", "content-sidebar", "page with-comments", "related-work", "menu-open",
+    "social-science", "sidebar-layout", "no-ads"])
+def test_names_that_only_mention_boilerplate_keep_their_text(name):
+    text = "The river runs through the old town and it is a place to rest for the people who live in the houses by it."
+    assert main_text.extract(f'<div class="{name}"><article><p>{text}</p></article></div>') == text
+    assert main_text.extract(f'<article><section id="{name}"><p>{text}</p></section></article>') == text
+
+
+@pytest.mark.parametrize("name", [
+    "ad", "col sidebar", "cookie-notice", "site-footer", "comment-list", "related-posts", "ad-wrapper", "ad_300x250",
+    "main-navigation", "share-buttons", "post__comments", "site-header", "newsletter-signup-form"])
+def test_names_of_boilerplate_drop_their_text(name):
+    text = "The river runs through the old town and it is a place to rest for the people who live in the houses by it."
+    assert main_text.extract(f'<div class="{name}"><p>{text}</p></div><p>{text}</p>') == text
+
+
+def test_main_element_leaves_boilerplate():
+    assert main_text.extract('<div class="sidebar"><p>Menu</p><main><p>Some text</p></main></div>') == "Some text"
+
+
 def test_second_pass_takes_the_nearest_label():
     assert main_text.inherit(["short", "boiler", "short", "text", "short"], "text") == [
         "boiler", "boiler", "text", "text", "text"]
