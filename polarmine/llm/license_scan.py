@@ -4,6 +4,8 @@ The automaton knows every run of words that occurs in a notice.  A text is
 streamed through it, which gives for each word the longest run that ends there
 and also stands in a notice.  Long runs that follow one another in the text and
 in a notice are chained; a chain that covers enough of a notice is a span.
+Words that notices of several licences share do not tell which one is meant, so a
+chain of only such words has to cover its whole notice or most of it to its end.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ NOTICES = [
     ("cc-by-nc", "licensed under CC BY-NC"),
     ("cc-by-sa", "licensed under CC BY-SA"),
     ("cc-by-nd", "licensed under CC BY-ND"),
+    ("cc-by-nc-sa", "licensed under CC BY-NC-SA"),
+    ("cc-by-nc-nd", "licensed under CC BY-NC-ND"),
     ("cc-notice", "This work is licensed under a Creative Commons Attribution"),
     ("public-domain", "This is free and unencumbered software released into the public domain"),
 ]
@@ -125,6 +129,7 @@ class Scanner:
                    if n < len(phrases) and end == self.sizes[n] and length[link[state]] < end <= length[state]]
             self.phrases[state] = self.phrases[link[state]] + own
         self.notices = [sorted(place for place in ends if place[0] >= len(phrases)) for ends in self.automaton.ends]
+        self.telling = [len({self.labels[number] for number, _ in places}) == 1 for places in self.notices]
 
     def runs(self, words: list[bytes]):
         """For each word that ends a run of two or more: (index after it, state, length of the run)."""
@@ -148,14 +153,15 @@ class Scanner:
 
         def chain(end: int, state: int, run: int) -> None:
             for number, at in self.notices[state]:
-                first, covered, text_end, notice_end = chains.get(number, (0, 0, -WIDEST_GAP - 1, 0))
+                first, covered, text_end, notice_end, told = chains.get(number, (0, 0, -WIDEST_GAP - 1, 0, False))
                 if end - run < text_end or at - run < notice_end or end - run - text_end > WIDEST_GAP:
                     if covered > run and end - text_end <= WIDEST_GAP:
                         continue  # the chain at hand is better than a new one
-                    first, covered = end - run, 0
+                    first, covered, told = end - run, 0, False
                 covered += run
-                chains[number] = first, covered, end, at
-                if covered >= COVERAGE * self.sizes[number]:
+                told |= self.telling[state] or (at == self.sizes[number] and run >= COVERAGE * at)
+                chains[number] = first, covered, end, at, told
+                if covered >= (COVERAGE if told else 1) * self.sizes[number]:
                     share = covered / self.sizes[number]
                     spans[self.labels[number], first] = end, max(share, spans.get((self.labels[number], first), (0, 0))[1])
 

@@ -68,6 +68,20 @@ def test_license_phrases_and_notices(spark, odd_docs):
     assert license_scan.scan_licenses(odd_docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text, notices", [
+    ("Licensed under CC BY 4.0.", []),
+    ("Licensed under CC BY-NC 4.0.", ["cc-by-nc"]),
+    ("Text under CC BY-NC.", ["cc-by-nc"]),
+    ("Text under CC BY-SA.", ["cc-by-sa"]),
+    ("Licensed under CC BY-NC-SA 4.0.", ["cc-by-nc-sa"]),
+    ("Distributed under the MIT license.", ["mit"])])
+def test_notices_that_differ_in_one_word_are_told_apart(text, notices):
+    # Made-up licence lines.
+    found = license_scan.Scanner(license_scan.PHRASES, license_scan.NOTICES).scan(text.encode())
+    assert [span["label"] for span in found[-1]] == notices
+    assert found[5] == ",".join(sorted({*notices, *(["cc-by"] if "CC BY" in text else [])}))
+
+
 def brute_measures(text):
     words = re.findall("[^\x20\x09-\x0d]+", text)
     windows = Counter(zip(words, words[1:], words[2:]))
