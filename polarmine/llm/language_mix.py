@@ -3,8 +3,8 @@
 A text is cut into short spans.  Each language gives a span a likelihood from
 its letter trigrams, and expectation-maximisation finds the language
 proportions that explain all spans best.  Languages are then added from the
-largest proportion down for as long as the likelihood gained exceeds a penalty
-for each further language.
+largest proportion down, and each text gets the number of them that has the best
+likelihood less a penalty for each language.
 """
 
 from __future__ import annotations
@@ -120,8 +120,6 @@ def mixtures(texts: list[str], model: np.ndarray, penalty: float = PENALTY) -> n
         weights, value = proportions(np.maximum(likelihood, 1e-26), starts, inside / inside.sum(axis=1, keepdims=True))
         value -= penalty * size
         better = value > best_value
-        if not better.any():
-            break
         best = np.where(better[:, None], weights, best)
         best_value = np.maximum(value, best_value)
     out[rows] = best

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -131,6 +132,15 @@ def test_language_mixture_of_made_up_languages(spark):
     assert {row["lang_pred"] for row in language_mix.identify_languages(new, *nothing).collect()} == {"und"}
 
 
+def test_language_mixture_does_not_depend_on_the_other_texts():
+    # Random letters under made-up languages that differ little, so many texts gain only from a third one.
+    pick = np.random.default_rng(5)
+    model = np.log(pick.dirichlet(np.ones(language_mix.BUCKETS), 6).T + 1e-9)
+    texts = ["".join(pick.choice(list("abcdefgh "), 576)) for _ in range(150)]
+    alone = np.vstack([language_mix.mixtures([text], model) for text in texts])
+    assert np.allclose(alone, language_mix.mixtures(texts, model))
+
+
 def test_quality_classifier_on_held_out_rows(spark, odd_docs):
     good, bad = "the quiet river runs past {} old mills", "BUY!! {} NOW!! $$$ BUY!! NOW!!"
     docs = spark.createDataFrame([(i, (bad, good)[i % 2].format(i * 7919)) for i in range(120)],
