@@ -4,43 +4,63 @@ Each stage takes the documents that the stage before it kept and returns those
 that it keeps, with the columns unchanged; the last one returns packed pieces.
 Between stages the documents are written, so each stage starts from files.
 Null and empty texts fail the quality rules.  Rows that repeat an id and a text
-are one document.
+are one document.  Ids may be null or repeated with other texts: operators see a
+key of the whole row in place of the id, so each decision stays with its row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarmine.llm import exact_dedup, jobs, near_duplicates, packing, quality_classifier, quality_rules
 from polarmine.llm.tables import read, written
 
 
+def row_key() -> Column:
+    """64 bits of hash of a document's id, text and language."""
+    return F.xxhash64("doc_id", F.col("text").isNull(), "text", "lang")
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with their keys as ids."""
+    return docs.select(row_key().alias("doc_id"), "text", "lang")
+
+
 def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in ``kept``; a null id matches a null id."""
-    ids = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
+    """The documents whose key is a ``doc_id`` of ``kept``."""
+    keys = kept.select(F.col("doc_id").alias("_kept_key")).distinct()
+    return docs.join(keys, row_key() == F.col("_kept_key"), "left_semi")
+
+
+def one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of each group the document with the smallest id; ``groups`` has ``doc_id``, a key, and ``grp``."""
+    members = docs.select(row_key().alias("key"), F.col("doc_id").alias("id")).join(
+        groups.select(F.col("doc_id").alias("key"), "grp").distinct(), "key")
+    first = members.groupBy("grp").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first"))
+    return only(docs, first.select(F.col("first.key").alias("doc_id")))
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return only(docs, quality_rules.apply_quality_rules(docs).where("kept"))
+    return only(docs, quality_rules.apply_quality_rules(keyed(docs)).where("kept"))
 
 
 def pass_quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Learns from the labelled documents among those that have come this far."""
     labels = read(spark, folder, "labels").where(~jobs.held_out())
     model = quality_classifier.learn_quality(docs, labels)
-    return only(docs, quality_classifier.score_quality(docs, model).where(F.col("score") >= 0.5))
+    return only(docs, quality_classifier.score_quality(keyed(docs), model).where(F.col("score") >= 0.5))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return only(docs, exact_dedup.exact_duplicates(docs).where("kept")).dropDuplicates(["doc_id", "text"])
+    found = exact_dedup.exact_duplicates(keyed(docs))
+    return one_of_each(docs, found.withColumnRenamed("keep_id", "grp")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each component of linked documents the one with the smallest id stays."""
-    found = near_duplicates.near_duplicates(docs)
-    return only(docs, found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    found = near_duplicates.near_duplicates(keyed(docs))
+    return one_of_each(docs, found.withColumnRenamed("component_id", "grp"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from polarmine.llm import components, exact_dedup, near_duplicates, packing
 
 
@@ -111,3 +112,21 @@ def test_packing_places_every_token_once(spark, window):
     used = check_packing(rows, texts, window)
     assert used * window < 1.05 * sum(row["length"] for row in rows) + window
     assert packing.pack_documents(docs.limit(0)).count() == 0
+
+
+def test_decisions_stay_with_rows_of_null_and_repeated_ids(spark):
+    # Made-up texts of numbered words.
+    def text(start, *more):
+        return " ".join([*(f"word{i}" for i in range(start, start + 80)), *more])
+
+    def left(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        return sorted((row["doc_id"] or 0, row["text"]) for row in stage(spark, docs, "").collect())
+
+    long, other, short = text(0), text(500), "too short"
+    for i in (None, 7):
+        assert left(corpus_pipeline.pass_quality_rules, [(i, long, "en"), (i, short, "en")]) == [(i or 0, long)]
+        rows = [(1, long, "en"), (i, long, "en"), (i, other, "en"), (i, other, "en")]
+        assert left(corpus_pipeline.drop_exact_duplicates, rows) == [(1, long), (i or 0, other)][::1 if i else -1]
+        rows = [(1, long, "en"), (i, text(0, "end"), "en"), (i, other, "en")]
+        assert left(corpus_pipeline.drop_near_duplicates, rows) == [(1, long), (i or 0, other)][::1 if i else -1]
