@@ -15,6 +15,7 @@ from polarmine.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    secrets,
 )
 from polarmine.llm.tables import read
 
@@ -74,3 +75,8 @@ def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
     return byte_bpe.roundtrip_digests(read(spark, folder, "documents"))
+
+
+def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets and linked credentials in every document."""
+    return secrets.secret_digests(secrets.find_secrets(read(spark, folder, "documents")))
