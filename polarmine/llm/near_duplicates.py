@@ -207,25 +207,29 @@ def group_sets(sets: DataFrame) -> DataFrame:
 
 
 def shared_tokens(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """``code, set_id, n, most, grp`` of the compared tokens that occur in two or more groups."""
+    """``code, set_id, n, most, grp, members`` of the compared tokens that occur in two or more groups."""
     n, shared = F.col("n"), F.size("codes")
     compared = F.slice("codes", F.lit(1), (shared - needed(n) + common(n)).cast("int"))
     listed = sets.select("set_id", "n", shared.alias("shared"), F.posexplode(compared).alias("at", "code"))
     most = largest_partner(n, F.col("shared") - F.col("at") + common(n) - 1)
-    placed = written(listed.select("code", "set_id", "n", most.alias("most")).join(groups, "set_id"), "rare-tokens")
+    sized = groups.join(groups.groupBy("grp").agg(F.count(F.lit(1)).alias("members")), "grp")
+    placed = written(listed.select("code", "set_id", "n", most.alias("most")).join(sized, "set_id"), "rare-tokens")
     crossing = placed.groupBy("code").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
     return written(placed.join(crossing.select("code"), "code"), "crossing-tokens")
 
 
 def meetings(tokens: DataFrame) -> DataFrame:
-    """``code, x, n_x, most_x, other``: the sets ``x`` and the other groups that share a token which could link them.
+    """``code, x, n_x, most_x, other``: the sets ``x`` and the larger groups that share a token which could link them.
 
     A group's row for a token has the smallest size of the members with that token
-    and the largest size that their partners can have.
+    and the largest size that their partners can have.  Only the smaller of two groups
+    asks, so the members of a large group do not each ask for all small ones.
     """
-    matrix = tokens.groupBy("code", F.col("grp").alias("other")).agg(
+    matrix = tokens.groupBy("code", F.col("grp").alias("other"), F.col("members").alias("members_other")).agg(
         F.min("n").alias("least_other"), F.max("most").alias("most_other"))
-    return (tokens.join(matrix, "code").where("grp <> other and least_other <= most and n <= most_other")
+    return (tokens.join(matrix, "code")
+            .where("(members < members_other OR members = members_other AND grp < other) "
+                   "AND least_other <= most AND n <= most_other")
             .select("code", F.col("set_id").alias("x"), F.col("n").alias("n_x"), F.col("most").alias("most_x"), "other"))
 
 
@@ -240,7 +244,7 @@ def open_groups(met: DataFrame, tokens: DataFrame, opened: DataFrame) -> DataFra
     members = tokens.select("code", F.col("grp").alias("other"), F.col("set_id").alias("y"), F.col("n").alias("n_y"),
                             F.col("most").alias("most_y"))
     return (met.join(opened, ["x", "other"], "left_semi").join(members, ["code", "other"])
-            .where("x < y and n_y <= most_x and n_x <= most_y")
+            .where("n_y <= most_x and n_x <= most_y")
             .groupBy("x", "y", "n_x", "n_y").agg(F.count(F.lit(1)).alias("hits"))
             .where(F.col("hits") >= common(F.least("n_x", "n_y"))))
 

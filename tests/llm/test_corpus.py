@@ -130,3 +130,44 @@ def test_decisions_stay_with_rows_of_null_and_repeated_ids(spark):
         assert left(corpus_pipeline.drop_exact_duplicates, rows) == [(1, long), (i or 0, other)][::1 if i else -1]
         rows = [(1, long, "en"), (i, text(0, "end"), "en"), (i, other, "en")]
         assert left(corpus_pipeline.drop_near_duplicates, rows) == [(1, long), (i or 0, other)][::1 if i else -1]
+
+
+def test_one_large_group_of_near_copies_among_small_ones(spark):
+    rng = random.Random(12)
+    common = rng.choices([f"w{i}" for i in range(300)], k=60)
+    texts = {}
+    for _ in range(250):  # copies that each differ from the original
+        copy = list(common)
+        copy[rng.randrange(60)] = f"x{rng.randrange(10 ** 6)}"
+        texts[len(texts)] = " ".join(copy)
+    for _ in range(120):  # others share half of its words
+        texts[len(texts)] = " ".join(common[:30] + [f"y{rng.randrange(10 ** 6)}" for _ in range(30)])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    found = {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in near_duplicates.near_duplicates(docs).collect()}
+    assert found == linked(texts)
+
+
+def test_pipeline_from_documents_to_sequences(spark, tmp_path):
+    """Made-up prose, rejected junk, copies and near copies, with columns named like those that stages add."""
+    rng = random.Random(2)
+    words = "the of and to in river stone walks under bright old house while many small boats drift past green hills".split()
+
+    def prose():
+        return " ".join(rng.choice(words) + rng.choice(("", "", "", ".", ",")) for _ in range(150))
+
+    good = [prose() for _ in range(60)]
+    bad = ["$$$ ### " * 40 + prose()[:300].upper() for _ in range(40)]
+    near = [text + " end" for text in good[:5]]
+    texts = [*good, *good[:10], *near, *bad, "too short", None, ""]
+    rows = [(i, text, "en", i, True) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, kept_key int, rated boolean")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(i, int(text in good)) for i, text in enumerate(texts) if text]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "lang", "kept_key", "rated"], name
+    assert {row["doc_id"] for row in docs.collect()} == set(range(len(good)))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    check_packing(pieces, dict(enumerate(good)), 2048)
+    assert corpus_pipeline.run(spark, str(tmp_path)).columns == list(pieces[0].asDict())
