@@ -129,16 +129,24 @@ def learn_quality(examples: DataFrame, labels: DataFrame, max_examples: int = 80
     return np.resize(model, (2, SIZE)), fitted[0]["slope"], fitted[0]["offset"]
 
 
-def _score(model: np.ndarray, slope: float, offset: float):
+def _scorer(model: np.ndarray, slope: float, offset: float):
     weights, ratio, indicators = *model, Indicators()
 
-    def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = map(indicators, utf8(batch.column("text")))
+    def score(texts: pa.Array) -> np.ndarray:
+        rows = map(indicators, utf8(texts))
         margins = np.fromiter((weights[row].dot(ratio[row]) / max(np.linalg.norm(ratio[row]), 1e-9) for row in rows),
-                              np.float64, batch.num_rows)
-        return pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(slope * margins + offset, -30, 30))))],
-            [*batch.schema.names, "score"])
+                              np.float64, len(texts))
+        return 1 / (1 + np.exp(-np.clip(slope * margins + offset, -30, 30)))
+
+    return score
+
+
+def _score(*model):
+    score = _scorer(*model)
+
+    def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score(batch.column("text")))],
+                                          ["doc_id", "score"])
 
     return convert
 
@@ -149,5 +157,18 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, float, float]) -> Da
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null text
     counts as empty and is scored like one.
     """
-    return map_batches(docs.select("doc_id", "text"), partial(_score, *model),
-                       "doc_id long, text string, score double").select("doc_id", "score")
+    return map_batches(docs.select("doc_id", "text"), partial(_score, *model), "doc_id long, score double")
+
+
+def _select(least: float, *model):
+    score = _scorer(*model)
+
+    def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(score(batch.column("text")) >= least))
+
+    return convert
+
+
+def select_good(docs: DataFrame, model: tuple[np.ndarray, float, float], least: float = 0.5) -> DataFrame:
+    """The documents with a score of at least ``least``, with all their columns."""
+    return map_batches(docs, partial(_select, least, *model), docs.schema)

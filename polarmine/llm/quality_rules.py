@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarmine.llm.stretches import spread
-from polarmine.llm.tables import loaded, map_batches, tokenizer_file, written
+from polarmine.llm.tables import loaded, tokenizer_file, unused_name, with_results, written
 from polarmine.llm.word_cache import WordIds
 
 WHITE = b" \t\n\v\f\r"
@@ -30,6 +30,10 @@ WIDTHS = {"chars_per_token": 3.0, "byte_share": 1.75, "entropy": 2.75}
 MEASURES = tuple(WIDTHS)
 MIN_WORDS = 50
 SAMPLE_WORDS = 400
+# So many documents give a language a band of its own.
+LEAST_DOCS = 20
+MEASURED = ("lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+            "script string, chars_per_token double, byte_share double, entropy double")
 # First code points of Unicode ranges and the script that most letters from there on belong to.
 SCRIPTS = {
     0x0000: "latin", 0x0370: "greek", 0x0400: "cyrillic", 0x0530: "armenian", 0x0590: "hebrew", 0x0600: "arabic",
@@ -103,12 +107,44 @@ def _measures(path: str):
         kinds = [pa.int64()] * 5 + [pa.string()] + [pa.float64()] * 3
         columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("lang"), *columns],
-            ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "script", *MEASURES])
+            [batch.column("lang"), *columns],
+            ["lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "script", *MEASURES])
 
     return convert
 
 
+def _bands(measured: DataFrame, of: str) -> DataFrame:
+    """The quartiles of each measure and the number of documents, for each language or script."""
+    return measured.where(~F.col("base_failed")).groupBy(F.col(of).alias("of")).agg(
+        F.count(F.lit(1)).alias("n"),
+        *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in MEASURES))
+
+
+def _rated(docs: DataFrame, carry: list[str], name: str, vocabulary: str | None, widths: dict[str, float] | None) -> DataFrame:
+    """The columns ``carry`` and a struct ``name`` of the measures and the decision for each document."""
+    path = vocabulary or tokenizer_file("piece_bpe_32k.model")
+    measured = with_results(docs, partial(_measures, path), MEASURED, name, carry)
+    few = F.col(f"{name}.n_words") < MIN_WORDS
+    repeated = 100 * F.col(f"{name}.n_repeat_words") > 50 * F.col(f"{name}.n_words")
+    measured = written(measured.withColumn(name, F.col(name).withField("base_failed", few | repeated)), "quality-measures")
+    alone = measured.select(f"{name}.*")
+    by_lang, by_script = unused_name(docs, "by_lang"), unused_name(docs, "by_script")
+    # One row for each language tag or script, however many documents there are.
+    for of, bands in (("lang", by_lang), ("script", by_script)):
+        own = _bands(alone, of).select(F.struct("*").alias(bands))
+        measured = measured.join(F.broadcast(own), F.col(f"{name}.{of}") == F.col(f"{bands}.of"), "left")
+    band = F.when(F.col(f"{by_lang}.n") >= LEAST_DOCS, F.col(by_lang)).otherwise(F.col(by_script))
+    usual = F.lit(True)
+    for measure, width in (WIDTHS | (widths or {})).items():
+        spread = width * F.sqrt(1 + SAMPLE_WORDS / F.greatest(F.col(f"{name}.n_words"), F.lit(1)))
+        low, middle, high = (band[measure][i] for i in range(3))
+        least = F.greatest(middle / 100, F.lit(0.005))
+        usual &= F.col(f"{name}.{measure}").between(low - spread * F.greatest(middle - low, least),
+                                                    high + spread * F.greatest(high - middle, least))
+    kept = ~F.col(f"{name}.base_failed") & F.coalesce(usual, F.lit(True))
+    return measured.select(*(F.col(f"`{column}`") for column in carry), F.col(name).withField("kept", kept).alias(name))
+
+
 def apply_quality_rules(docs: DataFrame, vocabulary: str | None = None,
                         widths: dict[str, float] | None = None) -> DataFrame:
     """Measure every document and decide which to keep.
@@ -116,30 +152,20 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str | None = None,
     ``docs`` needs ``doc_id``, ``text`` and ``lang``, which may be null; other columns
     are ignored.  A document fails the base rule with under 50 words, or if more than half of its words
     repeat earlier three-word windows.  The others are kept if each measure lies
-    within the band of its language: from the lower quartile less its width times
+    within the band of its language, or of its script where fewer than ``LEAST_DOCS``
+    documents have the language: from the lower quartile less its width times
     the distance to the median, to the upper quartile plus the same on its side,
     with a distance of at least a hundredth of the median.  Texts of under a few
     hundred words get wider bands, as their measures vary more.  ``widths`` replaces
     the widths of the measures that it names.  ``entropy`` is a share of
     the highest possible value.  A null text has no words.  Every row gives a row.
     """
-    path = vocabulary or tokenizer_file("piece_bpe_32k.model")
-    measured = written(map_batches(
-        docs.select("doc_id", "text", "lang"), partial(_measures, path),
-        "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-        "script string, chars_per_token double, byte_share double, entropy double"), "quality-measures")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rated = measured.withColumn("base_failed", failed).withColumn("band", F.coalesce("lang", "script"))
-    bands = rated.where(~failed).groupBy("band").agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"{name}_q") for name in MEASURES))
-    usual = F.lit(True)
-    for name, width in (WIDTHS | (widths or {})).items():
-        spread = width * F.sqrt(1 + SAMPLE_WORDS / F.greatest("n_words", F.lit(1)))
-        low, middle, high = (F.col(f"{name}_q")[i] for i in range(3))
-        least = F.greatest(middle / 100, F.lit(0.005))
-        usual &= F.col(name).between(low - spread * F.greatest(middle - low, least),
-                                     high + spread * F.greatest(high - middle, least))
-    # One row for each language tag or script, however many documents there are.
-    return rated.join(F.broadcast(bands), "band", "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.coalesce(usual, F.lit(True))).alias("kept"), "script", *MEASURES)
+    rated = _rated(docs.select("doc_id", "text", "lang"), ["doc_id"], "rated", vocabulary, widths)
+    return rated.select("doc_id", *(f"rated.{name}" for name in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "script", *MEASURES)))
+
+
+def passing(docs: DataFrame, vocabulary: str | None = None, widths: dict[str, float] | None = None) -> DataFrame:
+    """The documents that ``apply_quality_rules`` keeps, with all their columns."""
+    name = unused_name(docs, "rated")
+    return _rated(docs, docs.columns, name, vocabulary, widths).where(f"{name}.kept").drop(name)
