@@ -4,8 +4,9 @@ Each stage takes the documents that the stage before it kept and returns those
 that it keeps, with the columns unchanged; the last one returns packed pieces.
 Between stages the documents are written, so each stage starts from files.
 Null and empty texts fail the quality rules.  Rows that repeat an id and a text
-are one document.  Ids may be null or repeated with other texts: operators see a
-key of the whole row in place of the id, so each decision stays with its row.
+are one document.  Ids may be null or repeated with other texts: deduplication sees a
+key of the whole row in place of the id, so each decision stays with its row.  The
+stages before it decide on each row as they read it and move no texts.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarmine.llm import exact_dedup, jobs, near_duplicates, packing, quality_classifier, quality_rules
-from polarmine.llm.tables import read, written
+from polarmine.llm.tables import read, unused_name, written
 
 
 def row_key() -> Column:
@@ -29,8 +30,9 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose key is a ``doc_id`` of ``kept``."""
-    keys = kept.select(F.col("doc_id").alias("_kept_key")).distinct()
-    return docs.join(keys, row_key() == F.col("_kept_key"), "left_semi")
+    name = unused_name(docs, "kept_key")
+    keys = kept.select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(keys, row_key() == F.col(name), "left_semi")
 
 
 def one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -42,14 +44,14 @@ def one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return only(docs, quality_rules.apply_quality_rules(keyed(docs)).where("kept"))
+    return quality_rules.passing(docs)
 
 
 def pass_quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Learns from the labelled documents among those that have come this far."""
     labels = read(spark, folder, "labels").where(~jobs.held_out())
     model = quality_classifier.learn_quality(docs, labels)
-    return only(docs, quality_classifier.score_quality(keyed(docs), model).where(F.col("score") >= 0.5))
+    return quality_classifier.select_good(docs, model)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
