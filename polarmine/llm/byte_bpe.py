@@ -14,7 +14,8 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterator
 from functools import partial
 from itertools import islice
 
@@ -32,6 +33,9 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
+# White space beyond ASCII before ASCII white space or the end of a text.
+WIDE_END = re.compile(r"[^\S\t-\r ](?=[\t-\r ]|\Z)")
+
 MAX_STATES = 300_000
 
 
@@ -163,9 +167,13 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
-        self.names = self.transducer.names
+        names = self.transducer.names
+        ids = range(max(names, default=-1) + 1)
+        self.bytes_of = pa.array([names.get(i, b"") for i in ids], pa.binary())
+        self.decimals = pa.array([b"%d " % i for i in ids], pa.binary())
         self.split = regex.compile(SPLIT).findall
         self.words = WordIds(self.encode_words)
+        self.stretches = WordIds(self.encode_stretches)
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         encode = self.transducer.encode
@@ -179,34 +187,38 @@ class ByteBpe:
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.encode_stretches([text])[0], np.uint32).tolist()
 
-    def encode_batch(self, texts: pa.Array) -> Iterator[list[int]]:
+    def encode_batch(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Encode whole texts, each distinct stretch once.
 
         The split pattern can match across the end of a stretch only after white
         space beyond ASCII; texts with such a stretch are encoded by themselves.
         """
-        marked = []
+        wide = False
 
         def ids_of(stretches: list[str]) -> list[bytes]:
-            marked.extend(s for s in stretches if not s.isascii() and s[-1].isspace())
-            return self.encode_stretches(stretches)
+            nonlocal wide
+            wide = wide or any(not s.isascii() and s[-1].isspace() for s in stretches)
+            return self.stretches(stretches)
 
         for text, ids in zip(texts, spread(texts, ids_of)):
-            if marked and any(stretch in (text.as_py() or "") for stretch in marked):
-                yield self.encode(text.as_py())
+            if wide and WIDE_END.search(text.as_py() or ""):
+                yield np.array(self.encode(text.as_py()), np.uint32)
             else:
-                yield ids.tolist()
+                yield ids
 
-    def decode(self, ids: Iterable[int], block: int = 4096) -> Iterator[str]:
+    def decode(self, ids: np.ndarray, block: int = 65536) -> Iterator[str]:
         """Decode a stream of ids; a character cut between blocks waits for its last byte."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        waiting: list[bytes] = []
-        for token in ids:
-            waiting.append(self.names[token])
-            if len(waiting) == block:
-                yield decoder.decode(b"".join(waiting))
-                waiting.clear()
-        yield decoder.decode(b"".join(waiting), final=True)
+        for low in range(0, len(ids), block):
+            yield decoder.decode(joined(self.bytes_of, ids[low:low + block]))
+        yield decoder.decode(b"", final=True)
+
+
+def joined(pool: pa.BinaryArray, ids: np.ndarray) -> memoryview:
+    """The values that ``pool`` has for the ids, one after the other."""
+    found = pool.take(pa.array(ids))
+    end = np.frombuffer(found.buffers()[1], np.int32)[len(ids)]
+    return memoryview(found.buffers()[2] or b"")[:end]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -220,13 +232,12 @@ def load(path: str) -> ByteBpe:
 
 def _roundtrips(path: str):
     bpe = loaded(load, path)
-    numerals = {token: str(token) for token in bpe.names}
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, id_digests, text_digests = [], [], []
         for ids in bpe.encode_batch(batch.column("text")):
             counts.append(len(ids))
-            id_digests.append(hashlib.sha256(" ".join(map(numerals.__getitem__, ids)).encode()).hexdigest())
+            id_digests.append(hashlib.sha256(joined(bpe.decimals, ids)[:-1]).hexdigest())
             decoded = hashlib.sha256()
             for part in bpe.decode(ids):
                 decoded.update(part.encode())
