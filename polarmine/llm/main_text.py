@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -24,12 +25,15 @@ from pyspark.sql import DataFrame
 
 from polarmine.llm.tables import map_batches
 
-# Comments, elements whose content is no text, declarations, and tags with quoted attributes.
+# The rest of a tag.  Quotes count only where a value begins, and a tag without an end runs to the end of the page, as
+# in browsers; no part is ever read twice.
+REST = r"((?:[^>\"'=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+|[\"'])*+)(?:>|\Z)"
+# Comments, elements whose content is no text, declarations, and other tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|svg|title|select|textarea|button|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    rf"|<(script|style|noscript|template|iframe|svg|title|select|textarea|button|object)\b{REST}.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*){REST}", re.S | re.I)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meter nobr "
              "output picture progress q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr "
              "br".split())
@@ -105,7 +109,7 @@ def zone_of(tag: str, attributes: str, outer: str) -> str:
 
 def blocks_of(page: str) -> list[Block]:
     """Cut a page into blocks; elements that were never closed end with their container."""
-    open_, blocks, block, in_link, at = [], [], Block("page"), False, 0
+    open_, count, blocks, block, in_link, at = [], Counter(), [], Block("page"), False, 0
 
     def text(end: int) -> None:
         if end > at:
@@ -116,7 +120,7 @@ def blocks_of(page: str) -> list[Block]:
     for found in MARKUP.finditer(page):
         text(found.start())
         at = found.end()
-        closing, tag, attributes = found[2], (found[3] or "").lower(), found[4]
+        closing, tag, attributes = found[3], (found[4] or "").lower(), found[5]
         if not tag:
             if found[1]:
                 block.parts.append(" ")
@@ -130,9 +134,12 @@ def blocks_of(page: str) -> list[Block]:
         if tag in CONTAINERS:
             if not closing:
                 open_.append((tag, zone_of(tag, attributes, open_[-1][1] if open_ else "page")))
-            elif any(tag == name for name, _ in open_):
-                while open_.pop()[0] != tag:
-                    pass
+                count[tag] += 1
+            elif count[tag]:
+                ended = None
+                while ended != tag:
+                    ended = open_.pop()[0]
+                    count[ended] -= 1
         in_link = False
         blocks.append(block)
         block = Block(open_[-1][1] if open_ else "page")

@@ -2,11 +2,13 @@
 
 import hashlib
 import os
+import time
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -242,3 +244,29 @@ def test_conversations_are_read_back(spark):
     found = {row["conv_id"]: row for row in chat_format.conversation_digests(chat_format.format_turns(messages)).collect()}
     assert found[1]["turns_sha256"] == hashlib.sha256(b"user\n\nassistant\n</s>[INST] <|end|>\n").hexdigest()
     assert found[1]["loss_chars"] == 18 and found[2]["n_turns"] == 1 and found[None]["n_turns"] == 1
+
+
+def test_main_text_survives_stray_quotes_and_unclosed_tags():
+    """Made-up pages with markup errors; browsers end a tag at the next ``>`` outside a quoted value."""
+    one, two = (f"The {n} paragraph of the story is here and it is long enough to count as text for the rules." for n in ("first", "second"))
+    both = f"{one}\n{two}"
+    assert main_text.extract(f'<p>{one}</p><p><img alt="12" screen">{two}</p>') == both
+    assert main_text.extract(f"<p class=it's>{one}</p><p>{two}</p>") == both
+    assert main_text.extract(f"<p title=\"a > b\" lang = 'c > d'>{one}</p><script type='a>b'>x</script><p>{two}</p>") == both
+    for part in ("a <b ", "<!", "<script ", "</section>", '<p class="', "<a b='x", '<a ="x'):
+        begin = time.process_time()
+        main_text.extract(part * (1_000_000 // len(part)))
+        assert time.process_time() - begin < 5, part
+
+
+def test_byte_bpe_batches_equal_the_library(bpe):
+    """Random texts of odd characters, and many lines that end in wide white space."""
+    own, library = bpe
+    rng = random.Random(6)
+    bits = ["a", "the", " ", "  ", "\n", "\t", "　", "\xa0", "\x85", "漢字", "é", "1", "²", "!", "'s", "👍", " "]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 40))) for _ in range(3000)]
+    texts += ["漢字　\n漢　" * 200] * 300
+    found = own.encode_batch(pa.array(texts))
+    for text, ids in zip(texts, found):
+        assert ids.tolist() == library.encode_ordinary(text)
+        assert "".join(own.decode(ids, block=3)) == text
