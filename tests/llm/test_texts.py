@@ -2,9 +2,9 @@
 
 import hashlib
 import os
-import time
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
