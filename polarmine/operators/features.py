@@ -7,21 +7,20 @@ Feature layout (width ``18 + V`` for a vocabulary of ``V`` terms):
     10 - 17  the same eight against the translated lexicon
     18 + id  1.0 when vocabulary term ``id`` occurs
 
-All lookups of one document set run as one union of long-form hit rows and
-a single aggregation keyed by the document id, so the per-document regroup
-costs one shuffle whatever the number of blocks.
+Both lexicons and the vocabulary are one dictionary, so each term of a document is
+looked up once, and one aggregation by document id regroups the hits.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from polarmine.functions.arrays import explode_elements
 from polarmine.functions import sqltext, text
 from polarmine.operators.lexicon import STAT_NAMES, stats_from_hits
 from polarmine.operators.resources import EmoticonSets
-from polarmine.operators.vocabulary import term_hits
+from polarmine.session import new_run_dir
 
 DENSE_WIDTH = 18
 EMOTICON_COLUMNS = ("pos_emoticons", "neg_emoticons")
@@ -59,6 +58,22 @@ def emoticon_features(df: DataFrame, sets: EmoticonSets, text_col: str = "messag
     return staged.select(*df.columns, "_emo.pos_emoticons", "_emo.neg_emoticons")
 
 
+def fused_dictionary(domain_lexicon: DataFrame, translated_lexicon: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``term, domain, translated, term_id, weight``: all that a term is looked up for, in one table.
+
+    A term has nulls for what does not know it.  ``weight`` is null where ``vocabulary`` has none.
+    """
+    kinds = {"domain": "double", "translated": "double", "term_id": "int", "weight": "double"}
+
+    def part(df: DataFrame, **given: str) -> DataFrame:
+        return df.select("term", *((F.col(given[name]) if name in given else F.lit(None)).cast(kind).alias(name)
+                                   for name, kind in kinds.items()))
+
+    slots = {name: name for name in ("term_id", "weight") if name in vocabulary.columns}
+    parts = part(domain_lexicon, domain="score").unionByName(part(translated_lexicon, translated="score"))
+    return parts.unionByName(part(vocabulary, **slots)).groupBy("term").agg(*(F.max(name).alias(name) for name in kinds))
+
+
 def document_features(
     df: DataFrame,
     id_col: str,
@@ -71,43 +86,34 @@ def document_features(
 ) -> DataFrame:
     """Per document: ``keep`` columns, the 18 dense features and ``term_ids``.
 
-    ``df`` must carry ``stems`` and ``terms``, and either the raw text or
-    the emoticon counts already computed (``pos_emoticons``,
-    ``neg_emoticons``).  When ``vocabulary`` has a
+    ``df`` must carry ``stems`` and ``terms``, which begin with the stems, and
+    either the raw text or the emoticon counts already computed
+    (``pos_emoticons``, ``neg_emoticons``).  When ``vocabulary`` has a
     ``weight`` column the result also has ``bow_margin``, the sum of the
     weights of the document's terms, added in term-id order.
+
+    Each term is looked up once.  What else is known of a document travels on the row
+    of its first term, so the text is read and analysed only once.
     """
     weighted = "weight" in vocabulary.columns
-    stems = explode_elements(df, "stems", "term", [id_col], pos="pos")
-    lex_hits = [
-        stems.join(lex.select("term", "score"), "term").select(
-            id_col, F.lit(tag).alias("src"), F.col("pos").cast("int").alias("pos"), "score",
-            F.lit(None).cast("int").alias("term_id"), F.lit(None).cast("double").alias("weight"),
-        )
-        for tag, lex in (("d", domain_lexicon), ("t", translated_lexicon))
-    ]
-    vocab = vocabulary if weighted else vocabulary.withColumn("weight", F.lit(None).cast("double"))
-    bow_hits = term_hits(df, id_col, vocab.select("term", "term_id", "weight")).select(
-        id_col, F.lit("b").alias("src"), F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("double").alias("score"), "term_id", "weight",
-    )
-    hits = lex_hits[0].unionByName(lex_hits[1]).unionByName(bow_hits)
-
-    def hits_of(tag: str) -> Column:
-        return F.array_sort(F.collect_list(F.when(F.col("src") == tag, F.struct("pos", "score"))))
-
-    grouped = hits.groupBy(id_col).agg(
-        hits_of("d").alias("_d"),
-        hits_of("t").alias("_t"),
-        F.array_sort(F.collect_list(F.when(F.col("src") == "b", F.struct("term_id", "weight")))).alias("_b"),
-    )
-    base = df.select(id_col, *keep, *[c for c in (*EMOTICON_COLUMNS, text_col) if c in df.columns],
-                     F.size("stems").alias("n_stems"))
+    own = [*keep, "n_stems", *EMOTICON_COLUMNS]
+    base = df.withColumn("n_stems", F.size("stems"))
     if not set(EMOTICON_COLUMNS) <= set(df.columns):
         base = emoticon_features(base, emoticon_sets, text_col)
-    base = base.drop(text_col)
-    joined = base.join(grouped, id_col, "left")
-    bow = F.coalesce(F.col("_b"), F.array().cast("array<struct<term_id:int,weight:double>>"))
+    listed = base.select(id_col, F.struct(*own).alias("_own"), F.posexplode_outer("terms").alias("pos", "term"))
+    first = F.coalesce("pos", F.lit(0)) == 0
+    listed = listed.select(id_col, "term", "pos", F.when(first, F.col("_own")).alias("_own"),
+                           (F.col("pos") < F.col("_own.n_stems")).alias("_is_stem"))
+    found = listed.join(fused_dictionary(domain_lexicon, translated_lexicon, vocabulary), "term", "left")
+
+    def hits(score: str) -> Column:
+        known = F.col("_is_stem") & F.col(score).isNotNull()
+        return F.array_sort(F.collect_list(F.when(known, F.struct("pos", F.col(score).alias("score")))))
+
+    slots = F.collect_set(F.when(F.col("term_id").isNotNull(), F.struct("term_id", "weight")))
+    grouped = found.groupBy(id_col).agg(
+        F.first("_own", ignorenulls=True).alias("_own"), hits("domain").alias("_d"), hits("translated").alias("_t"),
+        F.array_sort(slots).alias("_b")).select(id_col, "_own.*", "_d", "_t", "_b")
     out = [
         F.col(id_col),
         *[F.col(c) for c in keep],
@@ -115,11 +121,11 @@ def document_features(
         *EMOTICON_COLUMNS,
         *stats_from_hits(F.col("_d"), F.col("n_stems"), "d_"),
         *stats_from_hits(F.col("_t"), F.col("n_stems"), "t_"),
-        F.transform(bow, lambda x: x["term_id"]).alias("term_ids"),
+        F.transform("_b", lambda x: x["term_id"]).alias("term_ids"),
     ]
     if weighted:
-        out.append(F.aggregate(bow, F.lit(0.0), lambda acc, x: acc + x["weight"]).alias("bow_margin"))
-    return joined.select(*out)
+        out.append(F.aggregate("_b", F.lit(0.0), lambda acc, x: acc + x["weight"]).alias("bow_margin"))
+    return grouped.select(*out)
 
 
 def long_form(features: DataFrame, id_col: str) -> DataFrame:
@@ -135,24 +141,27 @@ def long_form(features: DataFrame, id_col: str) -> DataFrame:
     )
 
 
-def with_vectors(features: DataFrame, vocabulary_size: int, out: str = "features") -> DataFrame:
-    """Add a sparse ``features`` vector of width ``18 + vocabulary_size``.
+def sparse_slots(vocabulary_size: int) -> Column:
+    """The fields of a sparse ML vector of width ``18 + vocabulary_size``: its size, non-zero slots and their values."""
+    dense = F.filter(F.transform(F.array(*[F.col(c).cast("double") for c in DENSE_COLUMNS]),
+                                 lambda value, slot: F.struct(slot.alias("slot"), value.alias("value"))),
+                     lambda x: x["value"] != 0)
+    terms = F.transform("term_ids", lambda i: F.struct((i + DENSE_WIDTH).alias("slot"), F.lit(1.0).alias("value")))
+    slots = F.concat(dense, terms)
+    return F.struct(
+        F.lit(0).cast("tinyint").alias("type"), F.lit(DENSE_WIDTH + vocabulary_size).alias("size"),
+        F.transform(slots, lambda x: x["slot"]).alias("indices"), F.transform(slots, lambda x: x["value"]).alias("values"))
 
-    The bag-of-words block is encoded by a ``CountVectorizerModel`` whose
-    vocabulary is the id range itself, so no vocabulary term ever passes
-    through the driver; only its size does.
+
+def stored_vectors(features: DataFrame, vocabulary_size: int) -> DataFrame:
+    """``label`` and the sparse ``features`` vector of each row, written for a solver to read again and again.
+
+    The vectors are written as the plain fields that they consist of and read back
+    as vectors, so no list of terms or ids passes through the driver.
     """
-    from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-
-    ids_as_text = features.withColumn("_ids", F.transform("term_ids", lambda i: i.cast("string")))
-    if vocabulary_size > 0:
-        encoder = CountVectorizerModel.from_vocabulary(
-            [str(i) for i in range(vocabulary_size)], inputCol="_ids", outputCol="_bow", binary=True
-        )
-        encoded = encoder.transform(ids_as_text)
-        inputs = [*DENSE_COLUMNS, "_bow"]
-    else:
-        encoded = ids_as_text
-        inputs = list(DENSE_COLUMNS)
-    assembler = VectorAssembler(inputCols=inputs, outputCol=out)
-    return assembler.transform(encoded).drop("_ids", "_bow")
+    from pyspark.ml.linalg import VectorUDT
+
+    out = new_run_dir(features.sparkSession, "solver_input")
+    features.select("label", sparse_slots(vocabulary_size).alias("features")).write.parquet(out)
+    schema = StructType([StructField("label", DoubleType()), StructField("features", VectorUDT())])
+    return features.sparkSession.read.schema(schema).parquet(out)

@@ -30,8 +30,12 @@ STAT_NAMES = (
 )
 
 
+# Stems with fewer occurrences in both classes together are not scored.
+MIN_TOTAL = 6
+
+
 def class_term_counts(
-    df: DataFrame, min_total: int = 6, stems_col: str = "stems", positive: Column | None = None
+    df: DataFrame, min_total: int = MIN_TOTAL, stems_col: str = "stems", positive: Column | None = None
 ) -> DataFrame:
     """Occurrences of each stem in positive and in other documents; keep totals >= ``min_total``.
 

@@ -10,6 +10,7 @@ wherever they are computed.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -22,6 +23,8 @@ from polarmine.plans.context import RESOURCE_TABLES, Context
 from polarmine.session import ensure_checkpoint_dir, new_run_dir, work_root
 from polarmine.sources.tables import table_state
 
+# A model's record: where its bundle is and when it was trained, in seconds since 1970.
+RECORD = "bundle string, trained_at double"
 THRESHOLDS = tuple(-1.0 + 0.25 * i for i in range(11))
 FEATURE_SETS = {
     "domain": ("emoticons", "domain"),
@@ -113,7 +116,7 @@ def fit(ctx: Context, solver: str = "lbfgs", max_iter: int = 100) -> Trained:
     run_dir = new_run_dir(spark, "train_polarity_model")
     inputs = prepared(ctx)
     domain, vocab, feats, size = inputs.domain, inputs.vocabulary, inputs.features, inputs.vocabulary_size
-    train_vectors = features.with_vectors(feats.where("split = 'training'"), size)
+    train_vectors = features.stored_vectors(feats.where("split = 'training'"), size)
     weights = model.train_svm(train_vectors, solver=solver, max_iter=max_iter)
     bundle = Bundle(
         vocabulary=vocab,
@@ -184,8 +187,8 @@ def trained_model(spark: SparkSession, folder: str, solver: str = "lbfgs", max_i
     key = (spark.sparkContext.applicationId, state, solver, max_iter)
     if key not in _TRAINED:
         _TRAINED[key] = fit(Context(spark, folder), solver, max_iter)
-        record = spark.createDataFrame([(_TRAINED[key].bundle_path,)], "bundle string")
-        record.write.mode("ignore").parquet(_record_path(spark, state, solver, max_iter))
+        record = spark.createDataFrame([(_TRAINED[key].bundle_path, time.time())], RECORD)
+        record.write.mode("append").parquet(_record_path(spark, state, solver, max_iter))
     return _TRAINED[key]
 
 
@@ -197,11 +200,29 @@ def _record_path(spark: SparkSession, state: str, solver: str, max_iter: int) ->
     return f"{work_root(spark)}/polarmine/models/{state}-{solver}-{max_iter}"
 
 
-def saved_bundle(spark: SparkSession, folder: str, solver: str = "lbfgs", max_iter: int = 100) -> Bundle:
-    """The bundle trained on the tables as they are, whichever process trained it; trains if there is none."""
+def recorded_bundles(spark: SparkSession, state: str, solver: str, max_iter: int) -> list[str]:
+    """Folders of the bundles trained on tables in ``state``, the newest first; one row for each training."""
     try:
-        path = spark.read.schema("bundle string").parquet(
-            _record_path(spark, inputs_state(spark, folder), solver, max_iter)).first()["bundle"]
+        records = spark.read.schema(RECORD).parquet(_record_path(spark, state, solver, max_iter))
+        return [row["bundle"] for row in records.orderBy(F.desc("trained_at")).collect()]
     except AnalysisException:
-        path = trained_model(spark, folder, solver, max_iter).bundle_path
-    return Bundle.load(spark, path)
+        return []
+
+
+def saved_bundle(spark: SparkSession, folder: str, solver: str = "lbfgs", max_iter: int = 100,
+                 train_missing: bool = True) -> Bundle:
+    """The newest bundle trained on the tables as they are, whichever process trained it.
+
+    A recorded bundle whose folder is gone is passed over.  Without any, this trains
+    and records a new one, or raises ``LookupError`` if ``train_missing`` is false.
+    """
+    state = inputs_state(spark, folder)
+    for path in recorded_bundles(spark, state, solver, max_iter):
+        try:
+            return Bundle.load(spark, path)
+        except AnalysisException:
+            continue
+    if not train_missing:
+        raise LookupError(f"no saved model for the tables in {folder}; train one first")
+    _TRAINED.pop((spark.sparkContext.applicationId, state, solver, max_iter), None)
+    return trained_model(spark, folder, solver, max_iter).bundle

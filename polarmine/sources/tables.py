@@ -42,13 +42,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def table_state(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
-    """A digest of the tables' files, their sizes and times; it changes whenever a table does."""
-    files = None
+    """A digest of the tables' files, their sizes and times; it changes whenever a table does.
+
+    Only the file system is asked; no table is read.
+    """
+    conf, found = spark.sparkContext._jsc.hadoopConfiguration(), []
     for name in names:
-        found = spark.read.parquet(table_path(folder, name)).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        files = found if files is None else files.union(found)
-    return hashlib.sha256(repr(sorted(map(tuple, files.distinct().collect()))).encode()).hexdigest()[:32]
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:32]
 
 
 class Tables:

@@ -1,10 +1,15 @@
 """Laws of the trained classifier: set sizes, width, threshold sweep and bundle reload."""
 
+import os
+import shutil
+
+import pytest
 from pyspark.sql import functions as F
 
-from polarmine.plans import model_jobs, training
+from polarmine.operators import features, folds, lexicon, vocabulary
+from polarmine.plans import model_jobs, penalty_jobs, training
 from polarmine.plans.bundle import Bundle, classify
-from polarmine.plans.context import Context
+from polarmine.plans.context import RESOURCE_TABLES, Context
 
 
 def test_report_laws(spark, sf0001):
@@ -65,3 +70,62 @@ def test_fixed_weight_margins_match_a_hand_computation(spark):
     assert got[1][0] == first and got[4][0] == fourth
     assert got[2] == (0.0, "negative") and got[3] == (0.0, "negative")
     assert all(v == ("positive" if m > 0.5 else "negative") for m, v in got.values())
+
+
+def test_saved_bundle_outlives_a_deleted_one(spark, tmp_path, sf0001):
+    folder = str(tmp_path / "tables")
+    shutil.copytree(sf0001, folder, ignore=lambda _, names: [n for n in names if n.split(".")[0] not in ("review_archive", *RESOURCE_TABLES)])
+    with pytest.raises(LookupError):
+        training.saved_bundle(spark, folder, max_iter=5, train_missing=False)
+    first = training.trained_model(spark, folder, max_iter=5).bundle_path
+    assert training.saved_bundle(spark, folder, max_iter=5, train_missing=False).vocabulary_size > 0
+    os.rename(f"{first}/weights", f"{first}/lost")
+    with pytest.raises(LookupError):
+        training.saved_bundle(spark, folder, max_iter=5, train_missing=False)
+    assert training.saved_bundle(spark, folder, max_iter=5).weights.count() > 18
+    assert training.saved_bundle(spark, folder, max_iter=5, train_missing=False).weights.count() > 18
+
+
+def test_ablation_with_all_blocks_equals_the_trained_model(spark, sf0001):
+    rows = {row["feature_set"]: row for row in model_jobs.feature_set_ablation(spark, sf0001).collect()}
+    whole = model_jobs.train_polarity_model(spark, sf0001).first()
+    assert set(rows) == set(training.FEATURE_SETS)
+    for name in ("test_rows", "test_negatives", "precision", "recall", "f1"):
+        assert rows["all"][name] == whole[name]
+
+
+def test_penalty_is_chosen_on_training_reviews_only(spark, sf0001):
+    rows = {row["penalty"]: row for row in penalty_jobs.choose_svm_penalty(spark, sf0001, max_iter=20).collect()}
+    whole = model_jobs.train_polarity_model(spark, sf0001).first()
+    assert set(rows) == {0.001, 0.01, 0.1}
+    assert all(row["held_out_rows"] == whole["train_rows"] for row in rows.values())
+    assert all(row["held_out_negatives"] == whole["train_negatives"] for row in rows.values())
+    best = max(rows.values(), key=lambda row: (row["f1"] or -1, row["penalty"]))
+    assert [row["penalty"] for row in rows.values() if row["chosen"]] == [best["penalty"]]
+
+
+def test_counts_by_subtraction_equal_counts_of_the_other_folds(spark, sf0001):
+    ctx = Context(spark, sf0001)
+    train = training.analysed_split(ctx).where("split = 'training'").withColumn("fold", folds.fold_of(42, "review_id", 3))
+    positive = F.col("rating") > 3
+    terms = folds.counts_by_fold(train, "terms", 3, {"freq": F.lit(True)})
+    classes = folds.counts_by_fold(train, "stems", 3, {"pos_count": positive, "neg_count": ~positive})
+    for fold in range(3):
+        rest = train.where(F.col("fold") != fold)
+        direct = vocabulary.term_counts(rest)
+        assert set(map(tuple, folds.outside(terms, fold).collect())) == set(map(tuple, direct.collect()))
+        direct = lexicon.class_term_counts(rest, min_total=1)
+        assert set(map(tuple, folds.outside(classes, fold).collect())) == set(map(tuple, direct.collect()))
+
+
+def test_stored_vectors_hold_every_slot(spark, sf0001):
+    trained = training.trained_model(spark, sf0001)
+    some = trained.features.orderBy("review_id").limit(30)
+    expected = [{} for _ in range(30)]
+    places = {row["review_id"]: i for i, row in enumerate(some.collect())}
+    for row in features.long_form(some, "review_id").collect():
+        expected[places[row["review_id"]]][row["feature_id"]] = row["value"]
+    stored = [row["features"] for row in features.stored_vectors(some, trained.bundle.vocabulary_size).collect()]
+    assert all(v.size == trained.bundle.feature_count for v in stored)
+    key = lambda slots: sorted(slots.items())
+    assert sorted((dict(zip(v.indices.tolist(), v.values.tolist())) for v in stored), key=key) == sorted(expected, key=key)
