@@ -20,6 +20,7 @@ Two equivalent implementations:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,7 @@ from polarmine.functions import sqltext
 
 # The vowels of the review language, in the order the stemmer lists them.
 DEFAULT_VOWELS = "аъоуеиюя"
+RULES_PER_BUCKET = 8
 
 
 def vowel_class(vowels: str) -> str:
@@ -59,12 +61,23 @@ def _first_cut_sql(word: str, rules: Mapping[str, str], vowels: str) -> str:
     return f"try_element_at(filter({cuts}, cut_ -> substr({word}, cut_ + 1) IN ({suffixes})), 1)"
 
 
+def _replacement_sql(suffix: str, rules: Mapping[str, str]) -> str:
+    """SQL for the replacement of a suffix, searched in one of many small maps.
+
+    Spark looks a key up in a map by going through its entries, so a checksum
+    of the suffix first picks the map with the few rules that share it.
+    """
+    buckets: list[dict[str, str]] = [{} for _ in range(len(rules) // RULES_PER_BUCKET + 1)]
+    for known, replacement in rules.items():
+        buckets[zlib.crc32(known.encode()) % len(buckets)][known] = replacement
+    maps = ", ".join(sqltext.string_map(bucket) if bucket else "CAST(map() AS MAP<STRING, STRING>)" for bucket in buckets)
+    picked = f"CAST(crc32(CAST({suffix} AS BINARY)) % {len(buckets)} AS INT) + 1"
+    return f"try_element_at(element_at(array({maps}), {picked}), {suffix})"
+
+
 def _apply_cut_sql(word: str, cut: str, rules: Mapping[str, str]) -> str:
-    table = sqltext.string_map(rules)
-    return (
-        f"CASE WHEN {cut} IS NULL THEN {word} "
-        f"ELSE concat(substr({word}, 1, {cut}), try_element_at({table}, substr({word}, {cut} + 1))) END"
-    )
+    replacement = _replacement_sql(f"substr({word}, {cut} + 1)", rules)
+    return f"CASE WHEN {cut} IS NULL THEN {word} ELSE concat(substr({word}, 1, {cut}), {replacement}) END"
 
 
 def stem_word(word_sql: str, rules: Mapping[str, str], vowels: str = DEFAULT_VOWELS) -> Column:

@@ -89,3 +89,16 @@ def test_dedupe_reviews_by_projection_keeps_one_row_per_key(spark):
     rows = [(1, 5, "a"), (1, 5, "a"), (2, 4, "b")]
     df = spark.createDataFrame(rows, "review_id bigint, rating int, message string")
     assert sorted(tuple(r) for r in corpus.dedupe_reviews(df, columns=["rating"]).collect()) == [(1, 5), (2, 4)]
+
+
+def test_comments_beyond_the_delay_are_reported(spark, tmp_path):
+    def dedupe(name, delay):
+        landing, checkpoint, output = (str(tmp_path / name / n) for n in ("landing", "checkpoint", "output"))
+        for shift in (0, 3, 1):  # the last file lands two days behind the second
+            times = (T0 + dt.timedelta(days=shift),) * 2
+            land(spark, landing, [(100 + shift, *times, "web", None)])
+            query = jobs.dedupe_comment_stream(jobs.comment_feed(spark, landing, 1), output, checkpoint, delay)
+        return jobs.late_rows(query), sorted(r["comment_id"] for r in jobs.read_unique_comments(spark, output).collect())
+
+    assert dedupe("short", "1 day") == (1, [100, 103])
+    assert dedupe("long", "5 days") == (0, [100, 101, 103])
