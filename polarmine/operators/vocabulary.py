@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from polarmine.functions.arrays import explode_elements
 from polarmine.operators.ordering import dense_index
 
+COUNTER_BITS = 24
+
 
 def term_counts(df: DataFrame, terms_col: str = "terms") -> DataFrame:
     """Total occurrences of each term (occurrences, not documents)."""
@@ -16,6 +18,24 @@ def term_counts(df: DataFrame, terms_col: str = "terms") -> DataFrame:
     )
 
 
+def candidate_terms(df: DataFrame, min_count: int, terms_col: str = "terms", counter_bits: int = COUNTER_BITS) -> DataFrame:
+    """The occurrences, as rows ``term``, of all terms that may occur ``min_count`` times or more.
+
+    A first pass counts hashes of terms in ``2 ** counter_bits`` counters.  A term
+    whose counter stays below ``min_count`` is rare for certain, so only the others
+    need to be exchanged by their text.  Most bigrams are such rare terms.  With more
+    distinct terms than counters fewer are recognised, which costs time and no term.
+    """
+    terms = explode_elements(df, terms_col, "term")
+    counter = F.xxhash64("term").bitwiseAND(F.lit((1 << counter_bits) - 1))
+    reached = terms.groupBy(counter.alias("counter")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
+    # 64 counters to a row: at most 2 ** (counter_bits - 6) rows of two numbers are broadcast.
+    bitmap = reached.groupBy(F.shiftright("counter", 6).alias("place")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(counter % 64 AS INT)))").alias("bits"))
+    found = (F.shiftright(counter, 6) == F.col("place")) & (F.getbit("bits", counter % 64) == 1)
+    return terms.join(F.broadcast(bitmap), found, "left_semi")
+
+
 def prune_vocabulary(
     counts: DataFrame, stop_words: DataFrame, min_len: int = 2, min_count: int = 3
 ) -> DataFrame:
@@ -34,11 +54,20 @@ def index_vocabulary(pruned: DataFrame) -> DataFrame:
     return dense_index(pruned, [F.col("freq").desc(), F.col("term").asc()], "term_id", start=0)
 
 
-def build_vocabulary(df: DataFrame, stop_words: DataFrame, terms_col: str = "terms") -> DataFrame:
-    """``term, freq, term_id`` from the terms of ``df``."""
-    return index_vocabulary(prune_vocabulary(term_counts(df, terms_col), stop_words)).select(
-        "term", "freq", "term_id"
-    )
+def build_vocabulary(
+    df: DataFrame, stop_words: DataFrame, terms_col: str = "terms", min_count: int = 3, stored: bool = False
+) -> DataFrame:
+    """``term, freq, term_id`` from the terms of ``df``.
+
+    Where ``df`` is ``stored`` and so cheap to read twice, a first pass sorts out the
+    terms that are rare for certain.
+    """
+    if stored:
+        candidates = candidate_terms(df, min_count, terms_col)
+        counts = candidates.groupBy("term").agg(F.count(F.lit(1)).alias("freq"))
+    else:
+        counts = term_counts(df, terms_col)
+    return index_vocabulary(prune_vocabulary(counts, stop_words, min_count=min_count)).select("term", "freq", "term_id")
 
 
 def term_hits(df: DataFrame, id_col: str, vocabulary: DataFrame, terms_col: str = "terms") -> DataFrame:

@@ -72,7 +72,7 @@ def training_inputs(ctx: Context) -> tuple[DataFrame, DataFrame, DataFrame]:
     analysed = analysed_split(ctx)
     train = analysed.where("split = 'training'")
     domain = lexicon.pmi_lexicon(lexicon.class_term_counts(train)).select("term", "score")
-    vocab = vocabulary.build_vocabulary(train, ctx.stop_words)
+    vocab = vocabulary.build_vocabulary(train, ctx.stop_words, stored=True)
     return analysed, domain, vocab
 
 

@@ -86,3 +86,16 @@ def test_split_is_repeatable_and_merges_by_bag_union(spark):
     parts = [dataset.stratified_split(df).where(f"stratum = '{s}' AND split = 'training'") for s in ("negative", "positive")]
     merged = dataset.merge_strata(*parts, parts[0])
     assert merged.count() == sum(p.count() for p in parts) + parts[0].count()
+
+
+def test_hashed_counters_lose_no_frequent_term(spark):
+    rows = [([f"t{i}" for i in range(k, 400, k)],) for k in range(1, 60)] + [([],), (None,)]
+    df = spark.createDataFrame(rows, "terms array<string>").repartition(4)
+    stop_words = spark.createDataFrame([("t12",)], "word string")
+    plain = vocabulary.build_vocabulary(df, stop_words).collect()
+    assert sorted(plain) == sorted(vocabulary.build_vocabulary(df, stop_words, stored=True).collect())
+    rare = vocabulary.term_counts(df).where("freq < 3").count()
+    for bits in (7, 20):  # few counters, shared by many terms, and enough for each
+        left = vocabulary.candidate_terms(df, 3, counter_bits=bits).groupBy("term").count()
+        assert left.where("count >= 3").count() == vocabulary.term_counts(df).where("freq >= 3").count()
+    assert rare > 0 and left.where("count < 3").count() == 0
