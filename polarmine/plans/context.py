@@ -83,10 +83,10 @@ class Context:
         """The corpus (``review_id``, ``message`` and ``columns``) with its text analysed."""
         return corpus.analyse(self.corpus("message", *columns), self.text)
 
-    def split_reviews(self) -> DataFrame:
-        """Training and validation reviews (polar, non-empty messages)."""
+    def split_reviews(self, *columns: str) -> DataFrame:
+        """Training and validation reviews (polar, non-empty messages): ``columns``, or ``message``, and the rating."""
         kept = self.tables.review_archive.where("message IS NOT NULL AND message != '' AND rating IN (1, 2, 4, 5)")
-        polar = dataset.select_polar_reviews(corpus.dedupe_reviews(kept, columns=["rating", "message"]))
+        polar = dataset.select_polar_reviews(corpus.dedupe_reviews(kept, columns=["rating", *(columns or ["message"])]))
         return dataset.stratified_split(polar, seed=self.seed)
 
     def training_reviews(self) -> DataFrame:
