@@ -67,15 +67,6 @@ def assemble(ctx: Context, analysed: DataFrame, domain: DataFrame, vocab: DataFr
     return dataset.binarize_rating(feats)
 
 
-def training_inputs(ctx: Context) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Analysed split, domain lexicon and vocabulary, both fitted on training rows."""
-    analysed = analysed_split(ctx)
-    train = analysed.where("split = 'training'")
-    domain = lexicon.pmi_lexicon(lexicon.class_term_counts(train)).select("term", "score")
-    vocab = vocabulary.build_vocabulary(train, ctx.stop_words, stored=True)
-    return analysed, domain, vocab
-
-
 @dataclass
 class Prepared:
     """Stored inputs of training: domain lexicon, vocabulary and the feature table."""
@@ -89,32 +80,37 @@ class Prepared:
 _PREPARED: dict[tuple, Prepared] = {}
 
 
+def prepare(ctx: Context, analysed: DataFrame) -> Prepared:
+    """Induce the lexicon and the vocabulary from the training rows of ``analysed``, assemble and store all features."""
+    spark = ctx.spark
+    ensure_checkpoint_dir(spark)
+    run_dir = new_run_dir(spark, "training_features")
+    train = analysed.where("split = 'training'")
+    lexicon.pmi_lexicon(lexicon.class_term_counts(train)).select("term", "score").write.parquet(f"{run_dir}/domain_lexicon")
+    vocabulary.build_vocabulary(train, ctx.stop_words, stored=True).write.parquet(f"{run_dir}/vocabulary")
+    domain = spark.read.parquet(f"{run_dir}/domain_lexicon")
+    vocab = spark.read.parquet(f"{run_dir}/vocabulary")
+    assemble(ctx, analysed, domain, vocab).write.parquet(f"{run_dir}/features")
+    return Prepared(domain, vocab, spark.read.parquet(f"{run_dir}/features"), vocab.count())
+
+
 def prepared(ctx: Context) -> Prepared:
-    """Analyse, induce the lexicon and vocabulary, assemble and store the features.
+    """The stored inputs of training for the whole split.
 
     Done once per session and state of the tables; training and the feature-matrix job
     read the same stored tables.
     """
     key = (ctx.spark.sparkContext.applicationId, inputs_state(ctx.spark, ctx.folder), ctx.seed)
     if key not in _PREPARED:
-        spark = ctx.spark
-        ensure_checkpoint_dir(spark)
-        run_dir = new_run_dir(spark, "training_features")
-        analysed, domain, vocab = training_inputs(ctx)
-        domain.write.parquet(f"{run_dir}/domain_lexicon")
-        vocab.write.parquet(f"{run_dir}/vocabulary")
-        domain = spark.read.parquet(f"{run_dir}/domain_lexicon")
-        vocab = spark.read.parquet(f"{run_dir}/vocabulary")
-        assemble(ctx, analysed, domain, vocab).write.parquet(f"{run_dir}/features")
-        feats = spark.read.parquet(f"{run_dir}/features")
-        _PREPARED[key] = Prepared(domain, vocab, feats, vocab.count())
+        _PREPARED[key] = prepare(ctx, analysed_split(ctx))
     return _PREPARED[key]
 
 
-def fit(ctx: Context, solver: str = "lbfgs", max_iter: int = 100) -> Trained:
+def fit(ctx: Context, solver: str = "lbfgs", max_iter: int = 100, inputs: Prepared | None = None) -> Trained:
+    """Train on ``inputs``, or on the whole split, and save the bundle."""
     spark = ctx.spark
     run_dir = new_run_dir(spark, "train_polarity_model")
-    inputs = prepared(ctx)
+    inputs = inputs or prepared(ctx)
     domain, vocab, feats, size = inputs.domain, inputs.vocabulary, inputs.features, inputs.vocabulary_size
     train_vectors = features.stored_vectors(feats.where("split = 'training'"), size)
     weights = model.train_svm(train_vectors, solver=solver, max_iter=max_iter)
