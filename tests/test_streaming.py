@@ -2,8 +2,9 @@
 
 import datetime as dt
 
-from polarmine.operators import corpus
+from polarmine.operators import corpus, lexicon
 from polarmine.operators.resources import EmoticonSets, TextResources
+from polarmine.plans.bundle import Bundle
 from polarmine.sources.tables import SCHEMAS
 from polarmine.streaming import jobs
 
@@ -102,3 +103,42 @@ def test_comments_beyond_the_delay_are_reported(spark, tmp_path):
 
     assert dedupe("short", "1 day") == (1, [100, 103])
     assert dedupe("long", "5 days") == (0, [100, 101, 103])
+
+
+def test_polarity_report_accounts_for_late_comments(spark, tmp_path):
+    # A made-up model: only the word "добре" makes a comment positive.
+    empty = spark.createDataFrame([], "term string, score double")
+    bundle = Bundle(
+        vocabulary=spark.createDataFrame([("добре", 5, 0)], "term string, freq bigint, term_id int"),
+        domain_lexicon=empty, translated_lexicon=empty,
+        emoticons=spark.createDataFrame([(":)", 1.0, 0)], "term string, score double, line_no bigint"),
+        stop_words=spark.createDataFrame([("и",)], "word string"),
+        stem_rules=spark.createDataFrame([("ите", "и", 5, 0)], "suffix string, replacement string, count bigint, line_no bigint"),
+        weights=spark.createDataFrame([(i, float(i == 18)) for i in range(19)], "feature_id int, weight double"),
+        vocabulary_size=1,
+    )
+    output = run_twice(spark, tmp_path, lambda feed, out, cp: jobs.run_polarity_report(feed, bundle, out, cp))
+    rows = {r["window_start"].hour: tuple(r)[1:] for r in jobs.read_polarity_report(spark, output).collect()}
+    assert rows == {10: (3, 2, 2 / 3, 0), 11: (0, 0, None, 1), 12: (1, 0, 0.0, 0)}
+    assert [r["comment_id"] for r in jobs.read_late_comments(spark, output).collect()] == [5]
+
+
+def test_domain_lexicon_counts_copies_once_however_late(spark, tmp_path):
+    landing, checkpoint, output = (str(tmp_path / n) for n in ("landing", "checkpoint", "output"))
+    columns = [part.strip().split()[0] for part in SCHEMAS["review_archive"].split(",")]
+
+    def review(key: int) -> dict:  # made up for the test; every fifth has no clear stars
+        return {"review_id": key, "user_id": 1, "business_id": 1, "rating": (5, 1, 4, 2, 3)[key % 5],
+                "message": ("добре книгите", "лошо книгите", None)[key % 3]}
+
+    exports = [range(0, 40), range(30, 60), [*range(5), *range(60, 80)], range(0, 80)]
+    for keys in exports:
+        rows = [tuple(review(key)[name] for name in columns) for key in keys]
+        spark.createDataFrame(rows, SCHEMAS["review_archive"]).coalesce(1).write.mode("append").parquet(landing)
+        query = jobs.run_domain_lexicon(jobs.review_feed(spark, landing, 1), RESOURCES, output, checkpoint)
+        assert query.lastProgress["stateOperators"] == []
+
+    once = spark.createDataFrame([tuple(review(key)[name] for name in columns) for key in range(80)], SCHEMAS["review_archive"])
+    stems = corpus.analyse_stems(once.where("rating <> 3 AND message IS NOT NULL"), RESOURCES)
+    expected = lexicon.pmi_lexicon(lexicon.class_term_counts(stems)).select("term", "pos_count", "neg_count", "score")
+    assert sorted(jobs.read_domain_lexicon(spark, output).collect()) == sorted(expected.collect()) != []
