@@ -51,6 +51,24 @@ NOTICES = [
     ("public-domain", "This is free and unencumbered software released into the public domain"),
 ]
 
+# Short names of licences, long enough to be runs of their own.
+NOTICES += [
+    ("mit", "under the MIT licence"),
+    ("bsd", "BSD 2-Clause"),
+    ("bsd", "BSD 3-Clause"),
+    ("cc0", "CC0 1.0"),
+    ("epl", "EPL 2.0"),
+    ("epl", "Eclipse Public License"),
+]
+
+# Identifiers in SPDX lines of source files, and their labels.
+SPDX_IDENTIFIERS = {
+    "MIT": "mit", "ISC": "isc", "Apache-2.0": "apache", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "MPL-2.0": "mpl",
+    "EPL-2.0": "epl", "GPL-2.0": "gpl-notice", "GPL-3.0": "gpl-notice", "LGPL-2.1": "lgpl", "LGPL-3.0": "lgpl",
+    "AGPL-3.0": "agpl", "CC0-1.0": "cc0", "Unlicense": "public-domain",
+}
+NOTICES += [(label, f"SPDX-License-Identifier: {name}") for name, label in SPDX_IDENTIFIERS.items()]
+
 SHORTEST_RUN = 3
 WIDEST_GAP = 8
 COVERAGE = 0.8

@@ -77,7 +77,15 @@ def test_license_phrases_and_notices(spark, odd_docs):
     ("Text under CC BY-NC.", ["cc-by-nc"]),
     ("Text under CC BY-SA.", ["cc-by-sa"]),
     ("Licensed under CC BY-NC-SA 4.0.", ["cc-by-nc-sa"]),
-    ("Distributed under the MIT license.", ["mit"])])
+    ("Distributed under the MIT license.", ["mit"]),
+    ("Use it under the MIT licence.", ["mit"]),
+    ("// SPDX-License-Identifier: MIT", ["mit"]),
+    ("# SPDX-License-Identifier: GPL-3.0-or-later", ["gpl-notice"]),
+    ("# SPDX-License-Identifier: AGPL-3.0-only", ["agpl"]),
+    ("# SPDX-License-Identifier: none", []),
+    ("The BSD 3-Clause text applies", ["bsd"]),
+    ("CC0 1.0 Universal", ["cc0"]),
+    ("available under EPL 2.0", ["epl"])])
 def test_notices_that_differ_in_one_word_are_told_apart(text, notices):
     # Made-up licence lines.
     found = license_scan.Scanner(license_scan.PHRASES, license_scan.NOTICES).scan(text.encode())
