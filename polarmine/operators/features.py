@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from polarmine.functions import sqltext, text
 from polarmine.operators.lexicon import STAT_NAMES, stats_from_hits
+from polarmine.operators.lookup import look_up
 from polarmine.operators.resources import EmoticonSets
 from polarmine.session import new_run_dir
 
@@ -104,7 +105,8 @@ def document_features(
     first = F.coalesce("pos", F.lit(0)) == 0
     listed = listed.select(id_col, "term", "pos", F.when(first, F.col("_own")).alias("_own"),
                            (F.col("pos") < F.col("_own.n_stems")).alias("_is_stem"))
-    found = listed.join(fused_dictionary(domain_lexicon, translated_lexicon, vocabulary), "term", "left")
+    dictionary = fused_dictionary(domain_lexicon, translated_lexicon, vocabulary)
+    found = look_up(listed, dictionary, "term", [id_col, "pos"])
 
     def hits(score: str) -> Column:
         known = F.col("_is_stem") & F.col(score).isNotNull()

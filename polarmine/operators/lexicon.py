@@ -4,9 +4,8 @@ Counting explodes stems and aggregates with map-side partial aggregation,
 so only one partial count per stem and partition crosses the network.
 Class totals enter the scores as literals read from the stored counts, not
 through a cross join.
-Lookups are equi-joins with the lexicon; Spark's adaptive execution turns
-them into broadcast joins when the lexicon is small and keeps shuffle joins
-when it is not.
+Lookups send a small lexicon to every task. With a larger one, the occurrences
+of each stem are divided, so that a stem of every document meets in no single task.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polarmine.functions.arrays import explode_elements
+from polarmine.operators.lookup import look_up
 from polarmine.operators.ordering import dense_index
 from polarmine.session import ensure_checkpoint_dir
 
@@ -115,9 +115,8 @@ def rank_lexicon(lexicon: DataFrame, tie_break: str = "term") -> DataFrame:
 def match_lexicon(df: DataFrame, id_col: str, lexicon: DataFrame, stems_col: str = "stems") -> DataFrame:
     """One row per (document, position) whose stem is a lexicon term."""
     exploded = explode_elements(df, stems_col, "term", [id_col], pos="pos")
-    return exploded.join(lexicon.select("term", "score"), "term").select(
-        id_col, F.col("pos").cast("int"), "term", "score"
-    )
+    found = look_up(exploded, lexicon.select("term", "score"), "term", [id_col, "pos"], "inner")
+    return found.select(id_col, F.col("pos").cast("int"), "term", "score")
 
 
 def hit_list(hits: DataFrame, id_col: str) -> DataFrame:
@@ -171,7 +170,7 @@ def lexicon_features(
     """
     keep = [c for c in df.columns if c not in (id_col, stems_col)]
     rows = df.select(id_col, *keep, F.size(stems_col).alias("_n"), F.posexplode_outer(stems_col).alias("pos", "term"))
-    looked_up = rows.join(lexicon.select("term", "score"), "term", "left")
+    looked_up = look_up(rows, lexicon.select("term", "score"), "term", [id_col, "pos"])
     hit = F.when(F.col("score").isNotNull(), F.struct(F.col("pos").cast("int").alias("pos"), "score"))
     grouped = looked_up.groupBy(id_col).agg(
         *[F.first(c).alias(c) for c in keep],

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarmine.functions.arrays import explode_elements
+from polarmine.operators.lookup import look_up
 from polarmine.operators.ordering import dense_index
 
 COUNTER_BITS = 24
@@ -73,7 +74,7 @@ def build_vocabulary(
 def term_hits(df: DataFrame, id_col: str, vocabulary: DataFrame, terms_col: str = "terms") -> DataFrame:
     """``(id, term_id[, weight])`` for each distinct vocabulary term of each row."""
     distinct_terms = explode_elements(df, F.array_distinct(terms_col), "term", [id_col])
-    return distinct_terms.join(vocabulary.drop("freq"), "term").drop("term")
+    return look_up(distinct_terms, vocabulary.drop("freq"), "term", [id_col], "inner").drop("term")
 
 
 def bag_of_words(df: DataFrame, id_col: str, vocabulary: DataFrame, terms_col: str = "terms") -> DataFrame:

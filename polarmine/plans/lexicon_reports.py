@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from polarmine.functions.arrays import explode_elements
 from polarmine.operators import corpus, dataset, lexicon, metrics
+from polarmine.operators.lookup import look_up
 from polarmine.plans.context import SHARED_VIEWS_SQL, Context
 from polarmine.plans.dated_jobs import NO_SIGN
 from polarmine.session import new_run_dir
@@ -110,7 +111,7 @@ def category_lexicon_gain(spark: SparkSession, folder: str) -> DataFrame:
     valid = ctx.split_reviews("business_id", "message").where("split = 'validation'")
     stems = by_category(corpus.non_empty_stems(valid, ctx.text).select("review_id", "business_id", "rating", "stems"))
     words = explode_elements(stems, "stems", "term", ["review_id", "category", "rating"], pos="pos")
-    looked_up = words.join(shared, "term", "left").join(own, ["category", "term"], "left")
+    looked_up = look_up(words, shared, "term", ["review_id", "pos"]).join(own, ["category", "term"], "left")
 
     def judged_negative(name: str) -> Column:
         # Scores are summed in the order of the words, so the verdict does not depend on partitioning.
