@@ -1,9 +1,10 @@
 """Exact deduplication by a tree of merged digest runs.
 
-Documents are dealt to ``fan_in ** levels`` runs.  A run holds each digest
-once, with its smallest document id and its number of rows.  In every round
-``fan_in`` neighbouring runs meet in one exchange and are merged, until one
-run is left.  A digest counts as equal only if SHA-256, xxHash64 and the
+Documents are dealt to ``fan_in ** levels`` runs.  A run is sorted by digest and
+holds each digest once, with its smallest document id and its number of rows.
+In every round ``fan_in`` neighbouring runs meet in one exchange, each task sorts
+the stretch of digests that it gets from them into one, and equal neighbours become
+one entry, until one run is left.  A digest counts as equal only if SHA-256, xxHash64 and the
 length of the normalised text all agree, so each round verifies the ids that
 it retains.  The outcome travels back through the first runs: a text with any
 number of copies is spread over all runs and never meets in one task.
@@ -26,6 +27,15 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_RUNS, " ")
 
 
+def merge_equal(entries: DataFrame) -> DataFrame:
+    """One entry for each digest of a run, with the smallest id.
+
+    Spark cannot update a struct such as ``least`` in a hash table, so it sorts the
+    entries and merges neighbours, before the exchange and after it.
+    """
+    return entries.groupBy("run", *KEY).agg(F.min("least").alias("least"), F.sum("copies").alias("copies"))
+
+
 def exact_duplicates(docs: DataFrame, fan_in: int = 64, levels: int = 2) -> DataFrame:
     """Group the documents whose normalised texts are identical.
 
@@ -45,15 +55,12 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 64, levels: int = 2) -> Data
     )
     members = written(digests.groupBy("run", *KEY, "doc_id").agg(F.count(F.lit(1)).alias("copies")), "digest-runs")
 
-    first = members.groupBy("run", *KEY).agg(F.min("doc_id").alias("keep_id"), F.sum("copies").alias("copies"))
+    entries = members.select("run", *KEY, F.struct(F.isnull("doc_id").alias("missing"), "doc_id").alias("least"), "copies")
+    first = merge_equal(entries)
     merged = first
     for _ in range(levels):
-        merged = (
-            merged.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
-            .groupBy("run", *KEY)
-            .agg(F.min("keep_id").alias("keep_id"), F.sum("copies").alias("copies"))
-        )
-    outcome = merged.select(*KEY, "keep_id", F.col("copies").alias("group_size"))
+        merged = merge_equal(merged.withColumn("run", F.floor(F.col("run") / fan_in).cast("int")))
+    outcome = merged.select(*KEY, F.col("least.doc_id").alias("keep_id"), F.col("copies").alias("group_size"))
     by_run = first.select("run", *KEY).join(outcome, KEY)
     return members.join(by_run, ["run", *KEY]).select(
         "doc_id",

@@ -27,6 +27,14 @@ def test_exact_duplicates(spark, odd_docs):
     assert exact_dedup.exact_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_digest_runs_are_merged_in_order(spark, odd_docs):
+    levels = 2
+    plan = exact_dedup.exact_duplicates(odd_docs, fan_in=2, levels=levels)._jdf.queryExecution().executedPlan().toString()
+    steps = [line.lstrip(" :+-*|(0123456789)").split("(")[0].split(" ")[0] for line in plan.splitlines()]
+    below = [steps[at + 1] for at, step in enumerate(steps) if step == "SortAggregate"]
+    assert len(below) >= 2 * (levels + 1) and set(below) == {"Sort"}
+
+
 def linked(texts, similar=75):
     """Components by comparing every pair."""
     sets = {}
