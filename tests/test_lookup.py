@@ -51,3 +51,10 @@ def test_frequent_words_meet_in_no_single_task(spark, occurrences, scores):
 def test_an_empty_table_is_small(scores):
     assert lookup.is_small(scores.limit(0), "term", 0)
     assert not lookup.is_small(scores, "term", 100)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_copies_of_a_large_table_are_never_broadcast(occurrences, scores, how):
+    found = lookup.look_up(occurrences, scores, "term", ["id", "pos"], how, small=0)
+    found.collect()
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
