@@ -58,11 +58,10 @@ def parts_of(text: str) -> list[Part]:
     if "://" in text:
         for address in ADDRESS.finditer(text):
             found.append(Part(*address.span(), "endpoint"))
-            login = INSIDE.search(text, *address.span())
-            if login:
+            for login in INSIDE.finditer(text, *address.span()):
                 found += [Part(*login.span(1), "login"), Part(*login.span(2), "value")]
-    if found:  # else no other part could complement these
-        found += [Part(*m.span(), "login") for m in LOGIN.finditer(text)]
+    found += [Part(*m.span(), "login") for m in LOGIN.finditer(text)]
+    if found:  # else no other part could complement a random string
         found += [Part(*m.span(), "random") for m in RANDOM.finditer(text)]
     return found
 
