@@ -99,3 +99,12 @@ def test_hashed_counters_lose_no_frequent_term(spark):
         left = vocabulary.candidate_terms(df, 3, counter_bits=bits).groupBy("term").count()
         assert left.where("count >= 3").count() == vocabulary.term_counts(df).where("freq >= 3").count()
     assert rare > 0 and left.where("count < 3").count() == 0
+
+
+def test_reviews_are_read_once_for_their_bag_of_words(spark):
+    docs = spark.range(0, 77).select("id", F.when(F.col("id") % 2 == 0, F.array(F.lit("known"), F.lit("other"))).otherwise(
+        F.array().cast("array<string>")).alias("terms"))
+    entries = spark.createDataFrame([("known", 9, 4)], "term string, freq long, term_id int")
+    bags = vocabulary.bag_of_words(docs, "id", entries)
+    assert bags._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 77") == 1
+    assert {r["id"]: r["term_ids"] for r in bags.collect()} == {i: [] if i % 2 else [4] for i in range(77)}
