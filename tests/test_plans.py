@@ -21,6 +21,11 @@ def test_stemming_is_evaluated_once_per_row(spark, sf001):
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_stemming_lists_no_cut_points(spark, sf001):
+    plan = plan_text(summary_jobs.top_terms_per_business(spark, sf001), optimized=True)
+    assert "sequence(" not in plan and "INSET" in plan
+
+
 def test_top_terms_limits_before_the_shuffle(spark, sf001):
     plan = plan_text(summary_jobs.top_terms_per_business(spark, sf001))
     assert "WindowGroupLimit" in plan

@@ -156,3 +156,19 @@ def test_join_based_stop_word_removal_agrees_with_inline(spark):
     want = {r["id"]: r["f"] for r in docs.select("id", text.remove_stop_words("words", inline).alias("f")).collect()}
     got = {r["id"]: r["filtered"] for r in corpus.remove_stop_words_by_join(docs, "id", "words", stops).collect()}
     assert got == want == {1: ["е", "добре", "добре"], 2: [], 3: []}
+
+
+@pytest.mark.parametrize(
+    "word, stem, suffix",
+    [
+        ("каните", "канx", "ите"),  # the longer suffix would take the character after the vowel
+        ("канините", "каниy", "ните"),
+        ("бните", "бните", None),  # no vowel would survive
+        ("ите", "ите", None),
+        (None, None, None),
+    ],
+)
+def test_a_shorter_suffix_is_cut_where_the_longest_would_take_too_much(spark, word, stem, suffix):
+    rules = {"ните": "y", "ите": "x"}
+    assert one(spark, word, stemming.stem_word("v", rules)) == stem
+    assert one(spark, word, stemming.applied_suffix("v", rules)) == suffix
